@@ -5,6 +5,7 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -101,7 +102,10 @@ def _close(a, b, rel=1e-9, abs_tol=1e-9):
         if a is None or b is None or isinstance(a, str) or isinstance(b, str):
             return a == b
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
+    if isinstance(a, datetime.date) and isinstance(b, datetime.date):
+        if isinstance(a, datetime.datetime) != isinstance(b, datetime.datetime):
+            as_date = [x.date() if isinstance(x, datetime.datetime) else x for x in (a, b)]
+            return as_date[0] == as_date[1]
         return str(a)[:26] == str(b)[:26]
     return a == b
 
