@@ -105,3 +105,24 @@ def dense_rank_within(df: DataFrame, key: str, score: str, votes: str, rank_name
         (df[key] == ranks[key]) & (df[score] == ranks[score]) & df[votes].eqNullSafe(ranks[votes])
     )
     return df.join(ranks, condition, "inner").select(df["*"], ranks[rank_name])
+
+
+def best_per_group(
+    df: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    score: str = "rating_score",
+    votes: str = "rating_count",
+    min_rows: int = 100,
+    k: int = 3,
+) -> DataFrame:
+    """Top ``k`` dense ranks per non-NULL ``key`` with ``min_rows``+ rows, ordered by key and rank.
+
+    The ranks are computed first (pruned map-side to each task's top ranks),
+    then restricted to large groups: the group-size join runs on the small
+    ranked set, not on the whole table.
+    """
+    rows = df.where(F.col(key).isNotNull())
+    top = top_dense_ranks(rows, key, ranking_order(score, votes), k)
+    eligible = large_groups(rows, key, min_rows)
+    return top.join(eligible, on=key, how="left_semi").select(key, "rank", *columns).orderBy(key, "rank")

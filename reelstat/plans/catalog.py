@@ -141,19 +141,13 @@ def popular_top_rated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_per_country(spark: SparkSession, folder: str, min_rows: int = 100, k: int = 3) -> DataFrame:
-    """Top three dense ranks per country with 100+ movies, ordered by country and rank.
-
-    The ranks are computed first (pruned map-side to each task's top ranks),
-    then restricted to large countries: the group-size join runs on the
-    small ranked set, not on the whole table.
-    """
-    movies = cleaned(spark, folder).where(F.col("countries").isNotNull())
-    top = ranking.top_dense_ranks(movies, "countries", ranking.ranking_order("rating_score", "rating_count"), k)
-    eligible = ranking.large_groups(movies, "countries", min_rows)
-    return (
-        top.join(eligible, on="countries", how="left_semi")
-        .select("countries", "rank", "movie_id", "title", "rating_score", "rating_count")
-        .orderBy("countries", "rank")
+    """Top three dense ranks per country with 100+ movies, ordered by country and rank."""
+    return ranking.best_per_group(
+        cleaned(spark, folder),
+        "countries",
+        ["movie_id", "title", "rating_score", "rating_count"],
+        min_rows=min_rows,
+        k=k,
     )
 
 

@@ -160,3 +160,66 @@ def test_folder_reader_numbers_lines(spark, scratch, sf001):
     assert len(merged) == len(lines) == len(got)
     want = merged.line_want.str.replace("\r$", "", regex=True).str.replace("^﻿", "", regex=True)
     assert (merged.line_got == want).all()
+
+
+def _brute_movies(folder):
+    lines = pd.read_parquet(f"{folder}/movie_csv_lines.parquet")
+    good, bad = brute_force(lines)
+    movies = pd.DataFrame(good, columns=exports.EXPORT_COLUMNS + ["file_name"])
+    return lines, movies, bad
+
+
+def test_quarantine_report_counts(spark, sf001):
+    from reelstat.plans import exports as export_jobs
+
+    lines, movies, bad = _brute_movies(sf001)
+    got = {r["file_name"]: (r["good_records"], r["bad_records"], r["lines"]) for r in export_jobs.csv_quarantine_report(spark, sf001).collect()}
+    for name, part in lines.groupby("file_name"):
+        want = ((movies.file_name == name).sum(), sum(1 for f, _ in bad if f == name), len(part))
+        assert got[name] == want
+
+
+def test_missing_profile_by_file(spark, sf001):
+    from reelstat.plans import exports as export_jobs
+
+    _, movies, _ = _brute_movies(sf001)
+    got = {(r["file_name"], r["column_name"]): (r["records"], r["missing_count"]) for r in export_jobs.csv_missing_profile_by_file(spark, sf001).collect()}
+
+    def missing(v):
+        if v is None or (isinstance(v, float) and math.isnan(v)):
+            return True
+        return str(v) == "" or str(v).lower() in ("nan", "null", "\\n")
+
+    for name, part in movies.groupby("file_name"):
+        for column in exports.EXPORT_COLUMNS:
+            values = part[column].astype(object).where(part[column].notna(), None)
+            want = sum(missing(v) for v in values)
+            assert got[(name, column)] == (len(part), want), (name, column)
+
+
+def test_trend_comparison_job_matches_pandas(spark, sf001):
+    from reelstat.plans import exports as export_jobs
+
+    _, movies, _ = _brute_movies(sf001)
+    scores = movies.rating_score.astype(float)
+    mean = scores[~scores.isna()].mean()
+    movies = movies.assign(rating_score=scores.fillna(mean))
+    movies = movies[movies.genres.notna()]
+    year = movies.year.astype(float)
+    kept = movies[(year >= 1990) & (year <= 2024)].assign(release_year=lambda d: d.year.astype(float).astype(int))
+    want = kept.groupby("release_year").agg(movie_count=("title", "count"), avg_rating=("rating_score", "mean"))
+    got = export_jobs.trend_comparison_job(spark, sf001).collect()
+    assert [r["release_year"] for r in got] == list(want.index)
+    for r in got:
+        assert r["movie_count"] == want.loc[r["release_year"], "movie_count"]
+        assert math.isclose(r["avg_rating"], want.loc[r["release_year"], "avg_rating"], rel_tol=1e-9)
+
+
+def test_movie_analysis_job_laws(spark, sf001):
+    from reelstat.plans import exports as export_jobs
+
+    _, movies, _ = _brute_movies(sf001)
+    cleaned = export_jobs.movie_analysis_job(spark, sf001)
+    rows = cleaned.collect()
+    assert len(rows) == movies.genres.notna().sum()
+    assert all(r["rating_score"] is not None and not math.isnan(r["rating_score"]) for r in rows)
