@@ -35,3 +35,5 @@ SELECT word, count(*) AS count
 FROM (SELECT unnest({TOKEN_SPLIT.format(text="text")}) AS word FROM documents WHERE text IS NOT NULL)
 GROUP BY word ORDER BY count DESC, word ASC LIMIT 10
 """
+
+EVENT_COUNTER_STREAM_SQL = EVENT_TOTAL_SQL

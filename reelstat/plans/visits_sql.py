@@ -75,3 +75,17 @@ EXACT_SESSIONS_PER_DAY_SQL = """
 SELECT CAST(ts AS DATE) AS day, CAST(count(DISTINCT session_id) AS DOUBLE) AS sessions_estimate
 FROM visit_requests GROUP BY 1
 """
+
+VISITS_PER_MINUTE_STREAM_SQL = f"""
+SELECT date_trunc('minute', ts) AS window_start, date_trunc('minute', ts) + INTERVAL 1 MINUTE AS window_end,
+       count(DISTINCT request_id) AS visits
+FROM visit_requests WHERE {_INCREMENT} GROUP BY 1, 2
+"""
+
+VISIT_COUNTER_STREAM_SQL = VISIT_TOTAL_SQL
+
+REQUEST_LOG_INGEST_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS rn FROM visit_requests
+) WHERE rn = 1
+"""
