@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.missing import is_missing
 from reelstat.operators import cleaning, profiling, ranking, stats, trends
-from reelstat.session import new_run_folder
+from reelstat.session import cut_lineage, new_run_folder
 from reelstat.sources import exports
 from reelstat.sources.sinks import write_and_reread, write_table
 from reelstat.sources.tables import read_table
@@ -133,6 +133,6 @@ def movie_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
 def trend_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark run: parse, impute without fallback, drop rows lacking genres,
     then titled movies and mean score per release year, in year order."""
-    movies = exports.good_movies(parsed_exports(spark, folder))
+    movies = cut_lineage(exports.good_movies(parsed_exports(spark, folder)))
     cleaned = cleaning.clean_movies(movies, fallback=None)
     return trends.yearly_title_trend(cleaned)
