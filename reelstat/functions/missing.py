@@ -23,7 +23,8 @@ def text_form(col: Column) -> Column:
 def is_missing(col: Column) -> Column:
     """True for missing cells (never NULL itself)."""
     text = text_form(col)
-    return col.isNull() | (text == F.lit("")) | F.lower(text).isin(*MISSING_TOKENS)
+    short = F.char_length(text) <= max(len(t) for t in MISSING_TOKENS)
+    return col.isNull() | (text == F.lit("")) | (short & F.lower(text).isin(*MISSING_TOKENS))
 
 
 def missing_kind(col: Column) -> Column:

@@ -24,3 +24,10 @@ def split_tokens(text: Column) -> Column:
     """Array of the tokens of ``text``; NULL text gives an empty array."""
     parts = F.split(F.coalesce(text, F.lit("")), SEPARATOR_RUN)
     return F.filter(parts, lambda token: token != F.lit(""))
+
+
+def split_pieces(text: Column) -> Column:
+    """``text`` split on separator runs; may hold an empty first and last piece
+    (leading or trailing separators). Drop empty pieces after exploding: that
+    filter runs in generated code, unlike a filter inside the array."""
+    return F.split(F.coalesce(text, F.lit("")), SEPARATOR_RUN)

@@ -56,8 +56,15 @@ def impute_mean(df: DataFrame, column: str = "rating_score", fallback: float | N
 
 
 def drop_incomplete(df: DataFrame, required: Sequence[str] = ("genres",)) -> DataFrame:
-    """Remove rows where any required column is NULL (placeholder text stays)."""
-    return df.dropna(subset=list(required))
+    """Remove rows where any required column is NULL (placeholder text stays).
+
+    Written as ``IS NOT NULL`` filters (not ``dropna``) so they reach the
+    parquet scan as pushed filters.
+    """
+    condition = F.lit(True)
+    for column in required:
+        condition = condition & F.col(column).isNotNull()
+    return df.where(condition)
 
 
 def nullify_placeholders(df: DataFrame) -> DataFrame:

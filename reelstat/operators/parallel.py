@@ -1,0 +1,23 @@
+"""Spreading inputs that arrive in too few partitions.
+
+A parquet row group is the smallest unit Spark can split, so a small table
+stored as one row group is scanned by a single task. Before costly per-row
+work (tokenising long texts) such an input is spread round-robin over the
+cluster's cores. Inputs that already have enough partitions, as any large
+table has, are passed through unchanged: no shuffle is added at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df``, spread over ``partitions`` (default: the cluster's cores) when it
+    has fewer; streaming inputs are returned as they are."""
+    if df.isStreaming:
+        return df
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -104,17 +104,17 @@ def endpoint_status_counts(requests: DataFrame) -> DataFrame:
 def duplicate_deliveries(requests: DataFrame) -> DataFrame:
     """Request ids delivered two or more times, and whether the copies differ.
 
-    Copies conflict when the smallest and largest row (as structs of the
-    other columns) differ; struct comparison treats NULL = NULL and
-    NaN = NaN. Both are partial aggregates, so a hot id is combined map-side.
+    Rows are first grouped on every column (NULL = NULL and NaN = NaN, as in
+    any Spark grouping), which collapses identical copies map-side; a request
+    id with more than one distinct row conflicts. Both steps are hash
+    aggregates, so a hot id costs one row per task and version.
     """
-    others = [c for c in requests.columns if c != "request_id"]
-    row = F.struct(*[F.col(c) for c in others])
-    grouped = requests.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
+    versions = requests.groupBy(*requests.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_id = versions.groupBy("request_id").agg(
+        F.sum("_copies").alias("deliveries"), F.count(F.lit(1)).alias("_versions")
     )
-    return grouped.where(F.col("deliveries") >= 2).select(
-        "request_id", "deliveries", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting")
+    return per_id.where(F.col("deliveries") >= 2).select(
+        "request_id", F.col("deliveries").cast("bigint").alias("deliveries"), (F.col("_versions") > 1).alias("conflicting")
     )
 
 

@@ -14,18 +14,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.functions.tokens import split_tokens
+from reelstat.functions.tokens import SEPARATOR_CLASS, split_pieces
+from reelstat.operators.parallel import spread
 
 
 def tokens(df: DataFrame, text: str, keep: Sequence[str] = (), name: str = "token") -> DataFrame:
     """One row per token occurrence of ``text``, with the ``keep`` columns."""
-    return df.select(*keep, F.explode(split_tokens(F.col(text))).alias(name))
+    source = spread(df.select(*keep, F.col(text)))
+    pieces = source.select(*keep, F.explode(split_pieces(F.col(text))).alias(name))
+    return pieces.where(F.col(name) != F.lit(""))
 
 
 def line_tokens(df: DataFrame, line_id: str = "line_id", text: str = "line") -> DataFrame:
-    """line_id, 1-based position and token for every token occurrence."""
-    exploded = df.select(line_id, F.posexplode(split_tokens(F.col(text))).alias("_pos", "token"))
-    return exploded.select(line_id, (F.col("_pos") + 1).cast("int").alias("position"), "token")
+    """line_id, 1-based position and token for every token occurrence.
+
+    Only the first piece can be an empty leading one; when it is, every
+    later piece moves up one position.
+    """
+    pieces = spread(df.select(line_id, text)).select(
+        line_id,
+        split_pieces(F.col(text)).alias("_pieces"),
+        F.when(F.col(text).rlike("^" + SEPARATOR_CLASS), 0).otherwise(1).alias("_first"),
+    )
+    exploded = pieces.select(line_id, "_first", F.posexplode("_pieces").alias("_pos", "token"))
+    return exploded.where(F.col("token") != F.lit("")).select(
+        line_id, (F.col("_pos") + F.col("_first")).cast("int").alias("position"), "token"
+    )
 
 
 def word_counts(token_rows: DataFrame, token: str = "token") -> DataFrame:

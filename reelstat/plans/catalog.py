@@ -207,8 +207,15 @@ def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_country_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Country leaderboard over the current snapshot (each movie once)."""
-    return ranking.group_leaderboard(cleaning.clean_movies(current_snapshot(spark, folder)), "countries")
+    """Country leaderboard over the current snapshot (each movie once).
+
+    Only the columns the leaderboard needs are carried into the newest-crawl
+    step; rows equal in (movie_id, crawled_at) are identical copies, so the
+    projection does not change which version wins.
+    """
+    needed = catalog(spark, folder).select("movie_id", "crawled_at", "rating_score", "genres", "countries")
+    current = snapshot.latest_versions(needed, "movie_id", "crawled_at")
+    return ranking.group_leaderboard(cleaning.clean_movies(current), "countries")
 
 
 # --- SQL over the cleaned table ----------------------------------------------
