@@ -3,8 +3,6 @@ tokenising and counting. All rows are invented for the tests."""
 
 from __future__ import annotations
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,7 +126,7 @@ def test_constant_fill(spark):
 
 
 # Whitespace of every kind, NULL text, CJK and a control character that is not a separator.
-TEXT_LINES = ["a b  a", "\tA a,\u3000b\u00a0c ", "", "   ", None, "\u6570\u636e\u5206\u6790 b", "x\x1fy", "z\u200bw\x1cv\u2028u"] u"]
+TEXT_LINES = ["a b  a", "\tA a,\u3000b\u00a0c ", "", "   ", None, "\u6570\u636e\u5206\u6790 b", "x\x1fy", "z\u200bw\x1cv\u2028u"]
 
 
 def test_tokens_follow_python_split(spark):
@@ -152,8 +150,7 @@ def test_empty_event_table_counts_zero(spark):
 
 def test_running_count_spans_many_partitions(spark):
     df = spark.range(0, 5000).select((F.col("id") % 97).alias("ts"), F.col("id").alias("event_id"))
-    got = counters.running_count(df, [F.col("ts"), F.col("event_id")], "n", ).orderBy("n").collect()
+    got = counters.running_count(df, [F.col("ts"), F.col("event_id")], "n").orderBy("n").collect()
     assert [r["n"] for r in got] == list(range(1, 5001))
     keys = [(r["ts"], r["event_id"]) for r in got]
     assert keys == sorted(keys)
-    assert not math.isnan(float(len(got)))
