@@ -35,7 +35,7 @@ def brute_force(lines: pd.DataFrame):
         texts = []
         for i, row in enumerate(part.itertuples()):
             text = row.line[:-1] if row.line.endswith("\r") else row.line
-            if row.line_no == 0 and text.startswith("﻿"):
+            if row.line_no == 0 and text.startswith("\ufeff"):
                 text = text[1:]
             texts.append(text + "\n")
         first_line = int(part.line_no.min())
@@ -106,7 +106,7 @@ def test_small_chunks_give_the_same_records(spark, sf001):
 
 # Hand-made export lines exercising the dialect; the values are invented for the test.
 EDGE_FILE = [
-    "﻿movie_id,title,year,rating_score,rating_count,genres,countries,directors\r",
+    "\ufeffmovie_id,title,year,rating_score,rating_count,genres,countries,directors\r",
     '1,"Plain, with comma",1999,7.5,100,Drama,US,Dir A\r',
     '2,"Two\r',
     'lines, and ""quotes""",2001,NaN,,Comedy,US,Dir B\r',
@@ -158,7 +158,7 @@ def test_folder_reader_numbers_lines(spark, scratch, sf001):
     got = exports.read_export_folder(spark, root).toPandas()
     merged = got.merge(lines, on=["file_name", "line_no"], suffixes=("_got", "_want"))
     assert len(merged) == len(lines) == len(got)
-    want = merged.line_want.str.replace("\r$", "", regex=True).str.replace("^﻿", "", regex=True)
+    want = merged.line_want.str.replace("\r$", "", regex=True).str.replace("^\ufeff", "", regex=True)
     assert (merged.line_got == want).all()
 
 
