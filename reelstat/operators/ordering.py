@@ -35,13 +35,16 @@ def with_position(
     range partitions differently in the two branches that read them.
     """
     count = _partition_count(df, partitions)
-    ranged = df.repartitionByRange(count, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_reelstat_id", F.monotonically_increasing_id()).select(
+    ranged = df.repartitionByRange(count, *order)
+    tagged = ranged.sortWithinPartitions(*order).withColumn("_reelstat_id", F.monotonically_increasing_id()).select(
         "*",
         F.shiftrightunsigned("_reelstat_id", _ROW_BITS).alias("_reelstat_part"),
         (F.col("_reelstat_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))).alias("_reelstat_idx"),
     )
-    sizes = tagged.groupBy("_reelstat_part").agg(F.count(F.lit(1)).alias("_reelstat_rows"))
+    # Rows per range partition, counted on the same (reused) exchange without sorting.
+    sizes = ranged.groupBy(F.spark_partition_id().cast("bigint").alias("_reelstat_part")).agg(
+        F.count(F.lit(1)).alias("_reelstat_rows")
+    )
     before = Window.orderBy("_reelstat_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_reelstat_part", F.coalesce(F.sum("_reelstat_rows").over(before), F.lit(0)).alias("_reelstat_offset")
