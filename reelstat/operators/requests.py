@@ -123,3 +123,23 @@ def approx_sessions_per_day(requests: DataFrame, relative_error: float = 0.01) -
     return requests.groupBy(F.to_date("ts").alias("day")).agg(
         F.approx_count_distinct("session_id", relative_error).cast("double").alias("sessions_estimate")
     )
+
+
+def latency_percentiles(
+    requests: DataFrame, probabilities: tuple[float, ...] = (0.5, 0.95, 0.99), accuracy: int = 10000
+) -> DataFrame:
+    """Per endpoint, method and day: distinct requests with a latency and the
+    approximate latency percentiles (p50, p95, p99) of those requests.
+
+    One row per request id is kept first, so repeated deliveries do not
+    weigh twice; ``percentile_approx`` keeps a bounded sketch per group.
+    """
+    distinct = one_row_per_request(requests, "endpoint", "method", "ts", "latency_ms").where(
+        F.col("latency_ms").isNotNull() & ~F.isnan("latency_ms")
+    )
+    grouped = distinct.groupBy("endpoint", "method", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.percentile_approx("latency_ms", list(probabilities), accuracy).alias("_p"),
+    )
+    names = [f"p{int(round(p * 100))}_ms" for p in probabilities]
+    return grouped.select("endpoint", "method", "day", "requests", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])

@@ -47,6 +47,12 @@ def movie_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_exports(parsed_exports(spark, folder), new_run_folder(spark, "movie-csv-ingest"))
 
 
+def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The malformed export records: file, first line number, field count
+    (-1 when a quote never closes) and the record text, for repair."""
+    return exports.quarantined(parsed_exports(spark, folder))
+
+
 # --- per-file quality reports ------------------------------------------------
 
 

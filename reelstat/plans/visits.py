@@ -62,3 +62,8 @@ def request_log_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_sessions_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct visitor sessions per day."""
     return requests.approx_sessions_per_day(request_log(spark, folder))
+
+
+def request_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate latency percentiles per endpoint, method and day."""
+    return requests.latency_percentiles(request_log(spark, folder))

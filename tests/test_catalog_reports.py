@@ -47,3 +47,23 @@ CASES = [
 def test_report_matches_reference_sql(spark, request, which, name, query, sql, ordered):
     folder = request.getfixturevalue(which)
     assert_same_rows(query(spark, folder), sql, folder, ordered=ordered)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_country_quartiles_within_rank_error(spark, request, which):
+    import math
+
+    from tests.conftest import duck_for
+
+    folder = request.getfixturevalue(which)
+    sql = f"WITH {catalog_sql.CLEANED_MOVIES_CTE} SELECT countries, list_sort(list(rating_score)) FROM movies WHERE countries IS NOT NULL GROUP BY countries"
+    values = dict(duck_for(folder).execute(sql).fetchall())
+    got = catalog.approx_rating_quantiles_by_country(spark, folder).collect()
+    assert len(got) == len(values)
+    for row in got:
+        ordered = values[row["countries"]]
+        n = len(ordered)
+        assert row["movie_count"] == n
+        for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            positions = [i + 1 for i, v in enumerate(ordered) if v == row[name]]
+            assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= math.ceil(0.01 * n)

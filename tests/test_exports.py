@@ -223,3 +223,11 @@ def test_movie_analysis_job_laws(spark, sf001):
     rows = cleaned.collect()
     assert len(rows) == movies.genres.notna().sum()
     assert all(r["rating_score"] is not None and not math.isnan(r["rating_score"]) for r in rows)
+
+
+def test_quarantine_records_are_the_bad_records(spark, sf001):
+    from reelstat.plans import exports as export_jobs
+
+    _, _, bad = _brute_movies(sf001)
+    got = sorted((r["file_name"], r["line_no"]) for r in export_jobs.quarantine_records(spark, sf001).collect())
+    assert got == sorted(bad)
