@@ -6,7 +6,7 @@ order keys (Spark samples the keys, so a hot key range is spread over many
 tasks), sorted inside each partition and numbered there; each partition's
 offset is the number of rows in the partitions before it, taken from a
 table with one row per partition (a broadcast bounded by the partition
-count).
+count). This is the DataFrame form of ``RDD.zipWithIndex``.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstat.session import cut_lineage
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -31,24 +33,24 @@ def with_position(
     """Add ``name``: the 1-based position of each row in ``order``.
 
     Rows equal in every order key receive consecutive positions in any order.
-    The explicit partition count keeps adaptive execution from merging the
-    range partitions differently in the two branches that read them.
+    The numbered rows are written once as a reliable checkpoint in the shared
+    folder, so the partition sizes and the rows they offset come from the
+    same range partitioning even if a stage is recomputed. The explicit
+    partition count keeps adaptive execution from merging range partitions.
     """
     count = _partition_count(df, partitions)
-    ranged = df.repartitionByRange(count, *order)
-    tagged = ranged.sortWithinPartitions(*order).withColumn("_reelstat_id", F.monotonically_increasing_id()).select(
+    ranged = df.repartitionByRange(count, *order).sortWithinPartitions(*order)
+    numbered = cut_lineage(ranged.withColumn("_reelstat_id", F.monotonically_increasing_id()))
+    tagged = numbered.select(
         "*",
         F.shiftrightunsigned("_reelstat_id", _ROW_BITS).alias("_reelstat_part"),
         (F.col("_reelstat_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))).alias("_reelstat_idx"),
     )
-    # Rows per range partition, counted on the same (reused) exchange without sorting.
-    sizes = ranged.groupBy(F.spark_partition_id().cast("bigint").alias("_reelstat_part")).agg(
-        F.count(F.lit(1)).alias("_reelstat_rows")
-    )
+    sizes = tagged.groupBy("_reelstat_part").agg(F.count(F.lit(1)).alias("_reelstat_rows"))
     before = Window.orderBy("_reelstat_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_reelstat_part", F.coalesce(F.sum("_reelstat_rows").over(before), F.lit(0)).alias("_reelstat_offset")
     )
-    numbered = tagged.join(F.broadcast(offsets), on="_reelstat_part")
+    joined = tagged.join(F.broadcast(offsets), on="_reelstat_part")
     position = (F.col("_reelstat_offset") + F.col("_reelstat_idx") + F.lit(1)).cast("bigint")
-    return numbered.select(*[F.col(f"`{c}`") for c in df.columns], position.alias(name))
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], position.alias(name))
