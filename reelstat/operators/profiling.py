@@ -49,7 +49,9 @@ def preview(df: DataFrame, order: Sequence[Column | str], n: int = 20, width: in
 def _missing_counts(df: DataFrame) -> DataFrame:
     """One row: total rows and the missing count of every column, in one aggregate."""
     aggs = [F.count(F.lit(1)).alias("_total")]
-    aggs += [F.count_if(is_missing(F.col(f"`{name}`"))).alias(f"_m{i}") for i, name in enumerate(df.columns)]
+    aggs += [
+        F.count_if(is_missing(F.col(f"`{f.name}`"), f.dataType)).alias(f"_m{i}") for i, f in enumerate(df.schema.fields)
+    ]
     return df.agg(*aggs)
 
 
@@ -78,15 +80,16 @@ def missing_profile(df: DataFrame, with_text: bool = True) -> DataFrame:
     return long.select(*cols)
 
 
-def _missing_entries(df: DataFrame, value: callable) -> Column:
-    """Array of per-column structs for the missing cells of one row."""
-    cells = F.array(
+def _cell_entries(df: DataFrame, value: callable) -> Column:
+    """Array of (column_name, kind) structs for every cell of a row; kind is
+    NULL for cells that are not missing. Explode it and keep non-NULL kinds
+    (a filter after the explode runs in generated code)."""
+    return F.array(
         *[
-            F.struct(F.lit(name).alias("column_name"), value(F.col(f"`{name}`")).alias("kind"))
-            for name in df.columns
+            F.struct(F.lit(f.name).alias("column_name"), value(F.col(f"`{f.name}`"), f.dataType).alias("kind"))
+            for f in df.schema.fields
         ]
     )
-    return F.filter(cells, lambda cell: cell["kind"].isNotNull())
 
 
 def missing_breakdown(df: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def missing_breakdown(df: DataFrame) -> DataFrame:
 
     Each row emits only its missing cells; the count is combined map-side.
     """
-    cells = df.select(F.explode(_missing_entries(df, missing_kind)).alias("cell"))
+    cells = df.select(F.explode(_cell_entries(df, missing_kind)).alias("cell")).where(F.col("cell.kind").isNotNull())
     return (
         cells.groupBy(F.col("cell.column_name").alias("column_name"), F.col("cell.kind").alias("kind"))
         .agg(F.count(F.lit(1)).alias("cells"))
@@ -103,8 +106,9 @@ def missing_breakdown(df: DataFrame) -> DataFrame:
 
 def missing_cells(df: DataFrame, id_columns: Sequence[str]) -> DataFrame:
     """One row per missing cell: the row's id columns and the column name."""
-    flagged = _missing_entries(df, lambda c: F.when(is_missing(c), F.lit("x")))
-    return df.select(*id_columns, F.explode(flagged).alias("cell")).select(
+    flagged = _cell_entries(df, lambda c, t: F.when(is_missing(c, t), F.lit("x")))
+    exploded = df.select(*id_columns, F.explode(flagged).alias("cell")).where(F.col("cell.kind").isNotNull())
+    return exploded.select(
         *id_columns, F.col("cell.column_name").alias("column_name")
     )
 

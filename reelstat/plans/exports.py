@@ -81,7 +81,7 @@ def missing_profile_by_file(movies: DataFrame, columns: list[str] = exports.EXPO
     """Per file and column: records, missing_count and missing_ratio, in one aggregate."""
     counts = movies.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"),
-        *[F.count_if(is_missing(F.col(c))).cast("bigint").alias(f"_m{i}") for i, c in enumerate(columns)],
+        *[F.count_if(is_missing(F.col(c), movies.schema[c].dataType)).cast("bigint").alias(f"_m{i}") for i, c in enumerate(columns)],
     )
     entries = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").alias("missing_count")) for i, c in enumerate(columns)]
