@@ -1,8 +1,8 @@
 """Cleaning: constant fill, mean imputation, dropping incomplete rows, audit.
 
-The imputation mean is a one-row aggregate joined back lazily (a broadcast
-of exactly one row), never a value collected to the Python driver while the
-plan is built. The mean is taken over every input row, including rows that
+The imputation mean is a scalar subquery over a one-row aggregate: Spark runs
+it once and folds the value into the fill expression, so no join is planned
+and no value is collected to the Python driver while the plan is built. The mean is taken over every input row, including rows that
 are dropped afterwards.
 """
 
@@ -48,11 +48,10 @@ def impute_mean(df: DataFrame, column: str = "rating_score", fallback: float | N
     The column is returned as a double; text that does not parse as a number
     counts as missing. Column order is kept.
     """
-    fill = imputation_summary(df, column, fallback).select(F.col("fill_value").alias("_reelstat_fill"))
-    joined = df.crossJoin(F.broadcast(fill))
+    fill = imputation_summary(df, column, fallback).select("fill_value").scalar()
     value = as_double(F.col(column))
-    filled = F.when(value.isNull() | F.isnan(value), F.col("_reelstat_fill")).otherwise(value)
-    return joined.select(*[filled.alias(c) if c == column else F.col(f"`{c}`") for c in df.columns])
+    filled = F.when(value.isNull() | F.isnan(value), fill).otherwise(value)
+    return df.select(*[filled.alias(c) if c == column else F.col(f"`{c}`") for c in df.columns])
 
 
 def drop_incomplete(df: DataFrame, required: Sequence[str] = ("genres",)) -> DataFrame:
