@@ -78,3 +78,20 @@ def movie_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.schema(MOVIE_CATALOG_SCHEMA).parquet(f"{folder.rstrip('/')}/movie_catalog.parquet")
     ingest.upsert_batch(pages, f"{run}/movies", 0)
     return ingest.read_current_movies(spark, f"{run}/movies")
+
+
+def movie_snapshot_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold the current movie table's batch log into a base table and read it.
+
+    The crawled pages are merged as one batch, the log is compacted, and the
+    same pages then arrive again as a replayed delivery after the
+    compaction. The read combines the base with that one newer batch and
+    must equal the newest crawl of every movie.
+    """
+    run = new_run_folder(spark, "movie-snapshot-compaction")
+    pages = spark.read.schema(MOVIE_CATALOG_SCHEMA).parquet(f"{folder.rstrip('/')}/movie_catalog.parquet")
+    table = f"{run}/movies"
+    ingest.upsert_batch(pages, table, 0)
+    ingest.compact_movies(spark, table)
+    ingest.upsert_batch(pages, table, 1)
+    return ingest.read_current_movies(spark, table)

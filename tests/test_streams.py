@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
 import os
-import shutil
 import uuid
 
 import pandas as pd
 import pytest
 
 from reelstat.plans import catalog_sql, shared_sql, streams, visits_sql, words_sql
-from reelstat.sources.tables import VISIT_REQUESTS_SCHEMA
+from reelstat.sources.tables import MOVIE_CATALOG_SCHEMA, VISIT_REQUESTS_SCHEMA
 from reelstat.streaming import counters, ingest
 from reelstat.streaming.sinks import counter_value, latest_published
 from reelstat.streaming.sources import stream_parquet
@@ -24,6 +24,7 @@ CASES = [
     ("request_log_ingest", streams.request_log_ingest, visits_sql.REQUEST_LOG_INGEST_SQL),
     ("movie_snapshot_stream_upsert", streams.movie_snapshot_stream_upsert, catalog_sql.MOVIE_SNAPSHOT_UPSERT_SQL),
     ("movie_snapshot_upsert", streams.movie_snapshot_upsert, catalog_sql.MOVIE_SNAPSHOT_UPSERT_SQL),
+    ("movie_snapshot_compaction", streams.movie_snapshot_compaction, catalog_sql.MOVIE_SNAPSHOT_UPSERT_SQL),
 ]
 
 
@@ -79,3 +80,49 @@ def test_upsert_is_idempotent_and_order_independent(spark, scratch, odd):
     ingest.upsert_batch(older, table, 1)
     ingest.upsert_batch(older, table, 1)
     assert_same_rows(ingest.read_current_movies(spark, table), catalog_sql.MOVIE_SNAPSHOT_UPSERT_SQL, odd)
+
+
+def test_compaction_keeps_the_current_table(spark, scratch, odd):
+    pages = spark.read.parquet(f"{odd}/movie_catalog.parquet")
+    table = f"{scratch}/movies-{uuid.uuid4().hex}"
+    newer = pages.where("crawled_at >= '2024-10-10'")
+    older = pages.where("crawled_at < '2024-10-10'")
+    assert ingest.compact_movies(spark, table) is None
+    ingest.upsert_batch(newer, table, 0)
+    assert ingest.compact_movies(spark, table) == 0
+    ingest.upsert_batch(older, table, 1)
+    assert ingest.compact_movies(spark, table) == 1
+    assert ingest.compact_movies(spark, table) is None
+    ingest.upsert_batch(newer, table, 2)
+    current = ingest.read_current_movies(spark, table)
+    assert_same_rows(current, catalog_sql.MOVIE_SNAPSHOT_UPSERT_SQL, odd)
+    assert ingest.latest_compaction(spark, table).through == 1
+    scans = [line for line in current._jdf.queryExecution().executedPlan().toString().splitlines() if "batch_id" in line]
+    assert any("batch_id#" in line and "> 1" in line for line in scans), scans
+
+
+def _movie(movie_id, title, crawled_at, rating_score=8.0):
+    return (movie_id, title, title, 2001.0, rating_score, 10, "Drama", "France", "A", "B", "French", "90", "s", crawled_at)
+
+
+def test_unmarked_compaction_is_not_read(spark, scratch):
+    # Made-up rows: one movie crawled twice, and a base folder left behind
+    # by a compaction that died before writing its mark.
+    table = f"{scratch}/movies-{uuid.uuid4().hex}"
+    crawls = [
+        _movie(1, "first", datetime.datetime(2024, 1, 1)),
+        _movie(1, "second", datetime.datetime(2024, 2, 1), rating_score=None),
+        _movie(2, "only", datetime.datetime(2024, 1, 5)),
+    ]
+    ingest.upsert_batch(spark.createDataFrame(crawls, MOVIE_CATALOG_SCHEMA), table, 0)
+    stale = spark.createDataFrame([_movie(1, "never", datetime.datetime(2030, 1, 1))], MOVIE_CATALOG_SCHEMA)
+    stale.write.parquet(f"{table}/{ingest.BASE_FOLDER}/through-0-unfinished")
+    rows = {r.movie_id: r for r in ingest.read_current_movies(spark, table).collect()}
+    assert rows[1].title == "second" and rows[1].rating_score is None
+    assert rows[2].title == "only"
+    assert ingest.compact_movies(spark, table) == 0
+    rows = {r.movie_id: r for r in ingest.read_current_movies(spark, table).collect()}
+    assert (rows[1].title, rows[1].rating_score, rows[2].title) == ("second", None, "only")
+    older = spark.createDataFrame([_movie(1, "late but old", datetime.datetime(2023, 6, 1))], MOVIE_CATALOG_SCHEMA)
+    ingest.upsert_batch(older, table, 1)
+    assert ingest.read_current_movies(spark, table).where("movie_id = 1").first().title == "second"
