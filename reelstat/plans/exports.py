@@ -15,7 +15,7 @@ from reelstat.functions.missing import is_missing
 from reelstat.operators import cleaning, profiling, ranking, stats, trends
 from reelstat.session import cut_lineage, new_run_folder
 from reelstat.sources import exports
-from reelstat.sources.sinks import write_and_reread, write_table
+from reelstat.sources.sinks import write_and_reread, write_table, write_tables
 from reelstat.sources.tables import read_table
 
 LINES = "movie_csv_lines"
@@ -110,24 +110,35 @@ def run_movie_analysis(parsed: DataFrame, output: str) -> DataFrame:
     Writes under ``output``: parsed_records, quarantine, movies,
     missing_profile, cleaning_audit, movies_cleaned, rating_statistics,
     country_leaderboard, popular_top_rated, yearly_trend, best_per_country.
-    Returns the cleaned movies table. Errors propagate.
+    Reports that depend only on the same input are written as concurrent
+    jobs. Returns the cleaned movies table. Errors propagate.
     """
     movies = ingest_exports(parsed, output)
-    write_table(profiling.missing_profile(movies), f"{output}/missing_profile")
-    write_table(cleaning.cleaning_audit(movies), f"{output}/cleaning_audit")
-    cleaned = write_and_reread(cleaning.clean_movies(movies), f"{output}/movies_cleaned")
-    write_table(stats.describe_columns(cleaned, ["rating_score", "rating_count"]), f"{output}/rating_statistics")
-    write_table(ranking.group_leaderboard(cleaned, "countries"), f"{output}/country_leaderboard")
+    write_tables(
+        {
+            f"{output}/missing_profile": profiling.missing_profile(movies),
+            f"{output}/cleaning_audit": cleaning.cleaning_audit(movies),
+            f"{output}/movies_cleaned": cleaning.clean_movies(movies),
+        }
+    )
+    cleaned = parsed.sparkSession.read.parquet(f"{output}/movies_cleaned")
     popular = ranking.top_rows(
         cleaned,
         F.col("rating_score") >= 9.0,
         [F.col("rating_count").desc_nulls_last(), F.col("movie_id").asc(), F.col("file_name").asc()],
         ["movie_id", "title", "rating_score", "rating_count", "directors", "year"],
     )
-    write_table(popular, f"{output}/popular_top_rated")
-    write_table(trends.yearly_trend(cleaned), f"{output}/yearly_trend")
-    best = ranking.best_per_group(cleaned, "countries", ["movie_id", "title", "rating_score", "rating_count"])
-    write_table(best, f"{output}/best_per_country")
+    write_tables(
+        {
+            f"{output}/rating_statistics": stats.describe_columns(cleaned, ["rating_score", "rating_count"]),
+            f"{output}/country_leaderboard": ranking.group_leaderboard(cleaned, "countries"),
+            f"{output}/popular_top_rated": popular,
+            f"{output}/yearly_trend": trends.yearly_trend(cleaned),
+            f"{output}/best_per_country": ranking.best_per_group(
+                cleaned, "countries", ["movie_id", "title", "rating_score", "rating_count"]
+            ),
+        }
+    )
     return cleaned
 
 

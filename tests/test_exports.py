@@ -6,6 +6,7 @@ import csv
 import math
 import os
 import re
+import uuid
 
 import pandas as pd
 import pytest
@@ -231,3 +232,34 @@ def test_quarantine_records_are_the_bad_records(spark, sf001):
     _, _, bad = _brute_movies(sf001)
     got = sorted((r["file_name"], r["line_no"]) for r in export_jobs.quarantine_records(spark, sf001).collect())
     assert got == sorted(bad)
+
+
+def test_movie_analysis_writes_every_report(spark, scratch, sf001):
+    from reelstat.operators import ranking, trends
+    from reelstat.plans import exports as export_jobs
+
+    output = f"{scratch}/analysis-{uuid.uuid4().hex}"
+    cleaned = export_jobs.run_movie_analysis(export_jobs.parsed_exports(spark, sf001), output)
+    reports = [
+        "parsed_records", "quarantine", "movies", "missing_profile", "cleaning_audit", "movies_cleaned",
+        "rating_statistics", "country_leaderboard", "popular_top_rated", "yearly_trend", "best_per_country",
+    ]
+    written = {name: spark.read.parquet(f"{output}/{name}") for name in reports}
+    assert written["cleaning_audit"].count() == 1
+    assert sorted(written["yearly_trend"].collect()) == sorted(trends.yearly_trend(cleaned).collect())
+    assert sorted(written["country_leaderboard"].collect()) == sorted(
+        ranking.group_leaderboard(cleaned, "countries").collect()
+    )
+    assert written["movies_cleaned"].count() == cleaned.count()
+
+
+def test_concurrent_writes_finish_then_raise(spark, scratch):
+    from reelstat.sources.sinks import write_tables
+
+    folder = f"{scratch}/writes-{uuid.uuid4().hex}"
+    spark.range(3).write.parquet(f"{folder}/taken")
+    with pytest.raises(Exception):
+        write_tables({f"{folder}/taken": spark.range(5), f"{folder}/a": spark.range(4), f"{folder}/b": spark.range(2)})
+    assert spark.read.parquet(f"{folder}/taken").count() == 3
+    assert spark.read.parquet(f"{folder}/a").count() == 4
+    assert spark.read.parquet(f"{folder}/b").count() == 2
