@@ -163,6 +163,34 @@ def test_folder_reader_numbers_lines(spark, scratch, sf001):
     assert (merged.line_got == want).all()
 
 
+@pytest.mark.parametrize("limit", [exports.BLOCK_BROADCAST_LIMIT_BYTES, 0], ids=["broadcast", "shuffle"])
+def test_folder_reader_numbers_lines_across_blocks(spark, scratch, sf001, monkeypatch, limit):
+    lines = pd.read_parquet(f"{sf001}/movie_csv_lines.parquet")
+    root = f"{scratch}/exports-blocks-{uuid.uuid4().hex}"
+    for name, part in lines.groupby("file_name"):
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as handle:
+            handle.write("\n".join(part.sort_values("line_no").line) + "\n")
+    monkeypatch.setattr(exports, "BLOCK_BROADCAST_LIMIT_BYTES", limit)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        splits = spark.read.option("recursiveFileLookup", "true").text(root).rdd.getNumPartitions()
+        assert splits > lines.file_name.nunique()
+        read = exports.read_export_folder(spark, root)
+        if limit:
+            assert "BroadcastHashJoin" in read._jdf.queryExecution().executedPlan().toString()
+        got = read.toPandas()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    merged = got.merge(lines, on=["file_name", "line_no"], suffixes=("_got", "_want"))
+    assert len(merged) == len(lines) == len(got)
+    want = merged.line_want.str.replace("\r$", "", regex=True).str.replace("^\ufeff", "", regex=True)
+    assert (merged.line_got == want).all()
+
+
 def _brute_movies(folder):
     lines = pd.read_parquet(f"{folder}/movie_csv_lines.parquet")
     good, bad = brute_force(lines)
