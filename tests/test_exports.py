@@ -291,3 +291,27 @@ def test_concurrent_writes_finish_then_raise(spark, scratch):
     assert spark.read.parquet(f"{folder}/taken").count() == 3
     assert spark.read.parquet(f"{folder}/a").count() == 4
     assert spark.read.parquet(f"{folder}/b").count() == 2
+
+
+def test_quote_left_open_is_one_bad_record_by_its_first_line(spark):
+    # Made-up export: a quote opened on line 2 never closes, so every later
+    # line belongs to that one record; a second file has a closed two-line record.
+    header = ",".join(exports.EXPORT_COLUMNS)
+    broken = [header, "1,ok,2000,7.0,5,Drama,US,D", '2,"open title,2001,7.0,5,Drama,US,D']
+    broken += [f"{i},line {i},2002,7.0,5,Drama,US,D" for i in range(3, 200)]
+    fine = [header, '10,"two', 'lines",2003,8.0,9,Drama,FR,E', "11,after,2004,6.0,1,Drama,FR,E"]
+    frame = pd.concat(
+        [
+            pd.DataFrame({"file_name": "broken.csv", "line_no": range(len(broken)), "line": broken}),
+            pd.DataFrame({"file_name": "fine.csv", "line_no": range(len(fine)), "line": fine}),
+        ]
+    )
+    lines = spark.createDataFrame(frame, exports_lines_schema())
+    for chunk_rows in (5, 1 << 20):
+        parsed = exports.parse_records(exports.export_records(lines, chunk_rows))
+        bad = [tuple(r) for r in exports.quarantined(parsed).collect()]
+        assert bad == [("broken.csv", 2, -1, '2,"open title,2001,7.0,5,Drama,US,D')]
+        good = {r["movie_id"]: r for r in exports.good_movies(parsed).collect()}
+        assert sorted(good) == [1, 10, 11]
+        assert good[10]["title"] == "two\nlines"
+    _check(spark, frame)
