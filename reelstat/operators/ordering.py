@@ -54,3 +54,38 @@ def with_position(
     joined = tagged.join(F.broadcast(offsets), on="_reelstat_part")
     position = (F.col("_reelstat_offset") + F.col("_reelstat_idx") + F.lit(1)).cast("bigint")
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], position.alias(name))
+
+
+def count_preceding(
+    df: DataFrame, order: Sequence[Column | str], is_event: Column, name: str, partitions: int | None = None
+) -> DataFrame:
+    """For every row that is not an event: ``name``, the number of event rows
+    before it in ``order``. Event rows (``is_event`` true) are not returned.
+
+    One range-partitioned numbering serves both counts. Within a partition a
+    row's index among all rows minus its index among the non-event rows is
+    the number of events before it there; the events of earlier partitions
+    come from a table with one row per partition. The second index is a row
+    id over the non-event rows of the checkpointed numbering, whose
+    partitions and row order a filter keeps.
+    """
+    count = _partition_count(df, partitions)
+    flagged = df.withColumn("_reelstat_event", F.coalesce(is_event, F.lit(False)))
+    ranged = flagged.repartitionByRange(count, *order).sortWithinPartitions(*order)
+    numbered = cut_lineage(ranged.withColumn("_reelstat_id", F.monotonically_increasing_id()))
+    tagged = numbered.select(
+        "*",
+        F.shiftrightunsigned("_reelstat_id", _ROW_BITS).alias("_reelstat_part"),
+        (F.col("_reelstat_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))).alias("_reelstat_idx"),
+    )
+    per_part = tagged.groupBy("_reelstat_part").agg(F.count_if("_reelstat_event").alias("_reelstat_events"))
+    before = Window.orderBy("_reelstat_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        "_reelstat_part", F.coalesce(F.sum("_reelstat_events").over(before), F.lit(0)).alias("_reelstat_offset")
+    )
+    probes = tagged.where(~F.col("_reelstat_event")).withColumn(
+        "_reelstat_probe", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    )
+    joined = probes.join(F.broadcast(offsets), on="_reelstat_part")
+    preceding = (F.col("_reelstat_offset") + F.col("_reelstat_idx") - F.col("_reelstat_probe")).cast("bigint")
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], preceding.alias(name))

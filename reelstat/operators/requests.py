@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.operators.counters import with_running_total
-from reelstat.operators.ordering import with_position
+from reelstat.operators.ordering import count_preceding, with_position
 
 # Requests that change or read the counter: exact path, method and success status.
 INCREMENT_ENDPOINT = "/api/increment"
@@ -72,18 +72,15 @@ def stats_read_values(requests: DataFrame) -> DataFrame:
     """For each successful stats read: the increments with ts at or before its ts.
 
     Increments and reads are merged into one (ts, kind, request_id) order,
-    increments first at equal ts. A read's position in that order minus its
-    position among reads alone is the number of increments before it.
+    increments first at equal ts; a read's value is the number of
+    increments before it in that order, from one ordered numbering.
     """
     incs = one_row_per_request(increments(requests), "ts").withColumn("_kind", F.lit(0))
-    reads = one_row_per_request(stats_reads(requests), "ts")
-    merged = with_position(
-        incs.unionByName(reads.withColumn("_kind", F.lit(1))), [F.col("ts"), F.col("_kind"), F.col("request_id")], "_all"
-    ).where(F.col("_kind") == 1)
-    among_reads = with_position(reads, [F.col("ts"), F.col("request_id")], "_reads").select("request_id", "_reads")
-    return merged.join(among_reads, on="request_id").select(
-        "request_id", "ts", (F.col("_all") - F.col("_reads")).alias("visits")
+    reads = one_row_per_request(stats_reads(requests), "ts").withColumn("_kind", F.lit(1))
+    counted = count_preceding(
+        incs.unionByName(reads), [F.col("ts"), F.col("_kind"), F.col("request_id")], F.col("_kind") == 0, "visits"
     )
+    return counted.select("request_id", "ts", "visits")
 
 
 def pod_error_rates(requests: DataFrame) -> DataFrame:

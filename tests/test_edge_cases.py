@@ -3,10 +3,13 @@ tokenising and counting. All rows are invented for the tests."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from reelstat.operators import cleaning, counters, profiling, ranking, stats, trends, words
+from reelstat.operators.ordering import count_preceding
 
 MOVIE_SCHEMA = (
     "movie_id BIGINT, title STRING, year DOUBLE, rating_score DOUBLE, rating_count BIGINT, "
@@ -154,3 +157,25 @@ def test_running_count_spans_many_partitions(spark):
     assert [r["n"] for r in got] == list(range(1, 5001))
     keys = [(r["ts"], r["event_id"]) for r in got]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 50])
+def test_count_preceding_matches_brute_force(spark, partitions):
+    rng = random.Random(partitions)
+    rows = [
+        (i, None if rng.random() < 0.05 else rng.randrange(40), int(rng.random() < 0.3))
+        for i in range(600)
+    ]
+    df = spark.createDataFrame(rows, "request_id BIGINT, ts BIGINT, kind INT")
+    order = [F.col("ts"), F.col("kind"), F.col("request_id")]
+    got = {
+        r["request_id"]: r["before"]
+        for r in count_preceding(df, order, F.col("kind") == 0, "before", partitions=partitions).collect()
+    }
+
+    def key(row):
+        return (row[1] is not None, row[1] if row[1] is not None else 0, row[2], row[0])
+
+    events = sorted(key(r) for r in rows if r[2] == 0)
+    want = {r[0]: sum(1 for e in events if e < key(r)) for r in rows if r[2] == 1}
+    assert got == want
