@@ -52,9 +52,29 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` finished: Spark's job commit leaves a
+    ``_SUCCESS`` file after all data files are in place."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
+
+
 def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> str:
-    """Write one micro-batch to ``folder/batch_id=<id>`` unless it is already there."""
+    """Write one micro-batch to ``folder/batch_id=<id>`` unless it is already committed.
+
+    A folder with data files but no commit marker is the remains of a write
+    that died while committing; it is reported instead of being kept as if
+    complete or deleted. Nothing is ever deleted: the write appends, which
+    also works into an empty folder left by an aborted write.
+    """
+    spark = df.sparkSession
     path = f"{folder.rstrip('/')}/batch_id={batch_id}"
-    if not table_exists(df.sparkSession, path):
-        df.write.mode("overwrite").parquet(path)
+    if is_committed(spark, path):
+        return path
+    if table_exists(spark, path):
+        raise RuntimeError(f"{path} holds files of an unfinished write; move it aside and replay the batch")
+    df.write.mode("append").parquet(path)
     return path
