@@ -122,10 +122,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, thres
     weights = np.array([-2.0, 0.0, 0.0])
     if 0 < label.sum() < len(label):
         inputs, _ = summary([r["text"] for r in drawn])
-        for _ in range(50):  # Newton steps of a logistic regression with a small ridge
+        for _ in range(100):  # bounded Newton steps of a logistic regression with a small ridge
             p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
             slope = inputs.T @ (label - p) - 0.1 * weights
-            weights = weights + np.linalg.solve((inputs * (p * (1 - p))[:, None]).T @ inputs + 0.1 * np.eye(3), slope)
+            step = np.linalg.solve((inputs * (p * (1 - p))[:, None]).T @ inputs + 0.1 * np.eye(3), slope)
+            weights = weights + np.clip(step, -0.5, 0.5)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
