@@ -158,20 +158,6 @@ FROM movies WHERE rating_score >= 9.0
 ORDER BY rating_count DESC NULLS LAST, movie_id ASC, crawled_at ASC LIMIT 10
 """
 
-BEST_PER_COUNTRY_SQL = f"""
-WITH {CLEANED_MOVIES_CTE},
-ranked AS (
-    SELECT countries, movie_id, title, rating_score, rating_count,
-           CAST(dense_rank() OVER (PARTITION BY countries
-                                   ORDER BY rating_score DESC, rating_count DESC NULLS LAST) AS INTEGER) AS rank
-    FROM movies
-    WHERE countries IN (SELECT countries FROM movies WHERE countries IS NOT NULL
-                        GROUP BY countries HAVING count(*) >= 100)
-)
-SELECT countries, rank, movie_id, title, rating_score, rating_count
-FROM ranked WHERE rank <= 3 ORDER BY countries, rank
-"""
-
 COUNTRY_DENSE_RANK_SQL = f"""
 WITH {CLEANED_MOVIES_CTE}
 SELECT countries, movie_id, crawled_at,

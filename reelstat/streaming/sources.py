@@ -23,5 +23,7 @@ def stream_parquet(
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return stream_parquet(spark, folder, schema, f"{name}.parquet", files_per_batch)
+    """Stream table ``name`` stored as ``<folder>/<name>.parquet``, a single file
+    or a folder of part files. The path is a pattern that only it matches,
+    since a stream takes a plain path for a folder."""
+    return stream_parquet(spark, f"{folder.rstrip('/')}/{name}.parque[t]", schema, None, files_per_batch)

@@ -24,7 +24,6 @@ CASES = [
     ("director_leaderboard", catalog.director_leaderboard, catalog_sql.DIRECTOR_LEADERBOARD_SQL, True),
     ("genre_leaderboard", catalog.genre_leaderboard, catalog_sql.GENRE_LEADERBOARD_SQL, True),
     ("popular_top_rated", catalog.popular_top_rated, catalog_sql.POPULAR_TOP_RATED_SQL, True),
-    ("best_per_country", catalog.best_per_country, catalog_sql.BEST_PER_COUNTRY_SQL, False),
     ("country_dense_rank", catalog.country_dense_rank, catalog_sql.COUNTRY_DENSE_RANK_SQL, False),
     ("movies_in_large_countries", catalog.movies_in_large_countries, catalog_sql.MOVIES_IN_LARGE_COUNTRIES_SQL, False),
     ("yearly_rating_trend", catalog.yearly_rating_trend, catalog_sql.YEARLY_RATING_TREND_SQL, True),
@@ -67,3 +66,34 @@ def test_country_quartiles_within_rank_error(spark, request, which):
         for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
             positions = [i + 1 for i, v in enumerate(ordered) if v == row[name]]
             assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= math.ceil(0.01 * n)
+
+
+def test_best_per_country_keeps_three_distinct_ratings(spark, sf001):
+    rows = [r.asDict() for r in catalog.cleaned(spark, sf001).select("countries", "rating_score", "rating_count", "movie_id").collect()]
+    by_country = {}
+    for r in rows:
+        if r["countries"] is not None:
+            by_country.setdefault(r["countries"], []).append((-r["rating_score"], -(r["rating_count"] or -1), r["movie_id"]))
+    want = []
+    for country, movies in by_country.items():
+        places = sorted({m[:2] for m in movies})[:3]
+        want += [(country, places.index(m[:2]) + 1, m[2]) for m in movies if m[:2] in places and len(movies) >= 100]
+    got = [(r["countries"], r["rank"], r["movie_id"]) for r in catalog.best_per_country(spark, sf001).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_search_treats_values_as_data(spark, odd):
+    found = catalog.search_country(spark, odd, min_score=6.0).collect()
+    want = [
+        r.movie_id
+        for r in catalog.cleaned(spark, odd).collect()
+        if "United States" in (r.countries or "").split(" / ") and r.year and 1990 <= r.year <= 2024 and r.rating_score >= 6.0
+    ]
+    assert sorted(r.movie_id for r in found) == sorted(want)
+    assert catalog.search_country(spark, odd, country="x' OR '1' = '1", min_score=0.0).count() == 0
+
+
+def test_constant_fill(spark, odd):
+    filled = catalog.movies_constant_fill(spark, odd)
+    assert filled.count() == catalog.catalog(spark, odd).count()
+    assert filled.where("rating_score is null or isnan(rating_score) or rating_count is null or countries is null").count() == 0

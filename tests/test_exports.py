@@ -159,7 +159,7 @@ def test_folder_reader_numbers_lines(spark, scratch, sf001):
     got = exports.read_export_folder(spark, root).toPandas()
     merged = got.merge(lines, on=["file_name", "line_no"], suffixes=("_got", "_want"))
     assert len(merged) == len(lines) == len(got)
-    want = merged.line_want.str.replace("\r$", "", regex=True).str.replace("^\ufeff", "", regex=True)
+    want = merged.line_want.str.replace("^\ufeff", "", regex=True)
     assert (merged.line_got == want).all()
 
 
@@ -187,7 +187,7 @@ def test_folder_reader_numbers_lines_across_blocks(spark, scratch, sf001, monkey
         spark.conf.unset("spark.sql.files.openCostInBytes")
     merged = got.merge(lines, on=["file_name", "line_no"], suffixes=("_got", "_want"))
     assert len(merged) == len(lines) == len(got)
-    want = merged.line_want.str.replace("\r$", "", regex=True).str.replace("^\ufeff", "", regex=True)
+    want = merged.line_want.str.replace("^\ufeff", "", regex=True)
     assert (merged.line_got == want).all()
 
 

@@ -10,7 +10,7 @@ import uuid
 import pandas as pd
 import pytest
 
-from reelstat.plans import catalog_sql, shared_sql, streams, visits_sql, words_sql
+from reelstat.plans import catalog_sql, shared_sql, streams, visits, visits_sql, words, words_sql
 from reelstat.sources.tables import MOVIE_CATALOG_SCHEMA, VISIT_REQUESTS_SCHEMA
 from reelstat.streaming import counters, ingest
 from reelstat.streaming.sinks import counter_value, latest_published
@@ -162,3 +162,13 @@ def test_compaction_stops_at_an_uncommitted_batch(spark, scratch):
     assert ingest.compact_movies(spark, table) == 0
     titles = sorted(r.title for r in ingest.read_current_movies(spark, table).collect())
     assert titles == ["first", "pending", "third"]
+
+
+def test_streams_read_tables_of_part_files(spark, sf0001, tmp_path):
+    for name in ("visit_requests", "text_lines"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = str(tmp_path)
+    total = visits.visit_total(spark, sf0001).first()[0]
+    assert total > 0 and streams.visit_counter_stream(spark, folder).first()[0] == total
+    counts = {tuple(r) for r in words.word_counts(spark, sf0001).collect()}
+    assert counts == {tuple(r) for r in streams.word_counts_stream(spark, folder).collect()}
