@@ -4,6 +4,11 @@ Every distinct shingle set is posted under its (coordinate, value) pairs. Two
 sets that agree in ``MATCHES`` coordinates still agree in one after each skips
 its ``MATCHES - 1`` most frequent postings, so long postings are merged only
 where nothing rarer can find the pair. Candidates are confirmed on full sets.
+
+Each posting list is first compared with one of its sets, which links most of a
+group of copies. Only sets still outside their list's main group are then
+compared with everything in the list they aren't linked with, so no link is
+lost and a group of copies is never paired in full.
 """
 
 from __future__ import annotations
@@ -12,14 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.llm.common import lower_ascii, materialise, text_of
 from reelstat.llm.components import connected_components
 
 COORDINATES, MATCHES = 64, 30  # at similarity 0.75, 48 agree on average; under 30 in about one pair of ten million
-SHORT_LIST = 32
 SPACES = r"[ \t\n\x0B\f\r]+"
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -53,14 +57,28 @@ def _word_hashes(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
 
 
+def _outside_main_group(postings: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Postings with their group so far, and those outside the largest group of
+    their list, with that group (main) and one member of it (probe)."""
+    placed = postings.join(groups, F.col("id") == F.col("node"), "left")
+    placed = materialise(placed.select("at", "value", "id", F.coalesce("component", "id").alias("group")), "grouped-postings")
+    parts = placed.groupBy("at", "value", "group").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("id", "at").alias("draw"), "id")).alias("drawn")
+    )
+    largest = F.max(F.struct("n", "group", F.col("drawn.id").alias("probe")))
+    lists = parts.groupBy("at", "value").agg(largest.alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    lists = lists.select("at", "value", F.col("largest.group").alias("main"), F.col("largest.probe").alias("probe"))
+    lists = materialise(lists, "divided-lists")
+    return placed.join(lists.select("at", "value"), ["at", "value"], "left_semi"), placed.join(lists, ["at", "value"]).where("group <> main")
+
+
 def link_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row.
 
     Documents are linked when 100 * intersection >= percent * union of their
     shingle sets; the smallest id of a component is its id and stays. Texts
-    without words are linked with nothing. Lists of up to 32 sets are paired in
-    full; longer ones pair each set with the smallest id of the list and of
-    its sets of like size, which keeps groups of thousands of copies linear.
+    without words are linked with nothing. Rows that repeat an id are one
+    document to the links.
     """
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,25 +104,11 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
         "id", "n", F.explode(F.slice("all", F.lit(1), F.size("all") - MATCHES + 1)).alias("p")
     )
     rare = materialise(rare.select("id", "n", "p.*"), "rare-postings")
-    short = rare.where(F.col("long") <= SHORT_LIST)
-    pairs = short.select("at", "value", F.col("id").alias("a")).join(short.select("at", "value", F.col("id").alias("b")), ["at", "value"]).where("a < b")
-    long = rare.where(F.col("long") > SHORT_LIST).withColumn("like", F.floor(F.log("n") / 0.1))
-    near = materialise(long.groupBy("at", "value", "like").agg(F.min("id").alias("near")), "posting-pivots")
-    to_near = long.join(near, ["at", "value", "like"]).select(F.col("near").alias("a"), F.col("id").alias("b"))
-    pairs = pairs.select("a", "b").unionAll(long.select(F.col("first").alias("a"), F.col("id").alias("b"))).unionAll(to_near)
-    pairs = materialise(pairs.where("a <> b").distinct(), "candidates")
 
     side = lambda c: sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sig").alias(f"sig_{c}"))
     agree = F.size(F.filter(F.zip_with("sig_a", "sig_b", lambda x, y: x == y), lambda same: same))
-    likely = pairs.join(side("a"), "a").join(side("b"), "b")
-    likely = likely.where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (agree >= MATCHES))
-    likely = materialise(likely.select("a", "b"), "likely-pairs")
-
-    wanted = materialise(likely.select(F.col("a").alias("doc_id")).unionAll(likely.select("b")).distinct(), "paired-documents")
-    words = _word_hashes(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"])
-    words = materialise(words, "paired-words")
 
-    def confirm(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             linked = []
             for x, y in zip(frame["words_a"], frame["words_b"]):
@@ -113,9 +117,38 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield frame.loc[np.array(linked, bool), ["a", "b"]]
 
-    text = lambda c: words.select(F.col("doc_id").alias(c), F.col("words").alias(f"words_{c}"))
-    links = likely.join(text("a"), "a").join(text("b"), "b").mapInPandas(confirm, "a bigint, b bigint")
-    groups = connected_components(links)
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The pairs that agree in enough coordinates and then on their full sets."""
+        likely = pairs.join(side("a"), "a").join(side("b"), "b")
+        likely = likely.where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (agree >= MATCHES))
+        likely = materialise(likely.select("a", "b"), "likely-pairs")
+        wanted = likely.select(F.col("a").alias("doc_id")).unionAll(likely.select("b")).distinct()
+        words = _word_hashes(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"])
+        words = materialise(words, "paired-words")
+        text = lambda c: words.select(F.col("doc_id").alias(c), F.col("words").alias(f"words_{c}"))
+        return likely.join(text("a"), "a").join(text("b"), "b").mapInPandas(compare, "a bigint, b bigint")
+
+    def ordered(a: Column, b: Column) -> list[Column]:
+        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    tried = materialise(rare.where("id <> first").select(*ordered(F.col("first"), F.col("id"))).distinct(), "candidates")
+    groups = connected_components(confirmed(tried))
+    for in_full in (False, True):
+        members, strays = _outside_main_group(rare, groups)
+        if in_full:
+            other = members.select("at", "value", F.col("id").alias("other"), F.col("group").alias("other_group"))
+            strays = strays.join(other, ["at", "value"]).where(
+                (F.col("group") != F.col("other_group")) & ((F.col("other_group") == F.col("main")) | (F.col("id") < F.col("other")))
+            )
+        else:
+            strays = strays.withColumnRenamed("probe", "other")
+        pairs = strays.select(*ordered(F.col("id"), F.col("other"))).distinct().join(tried, ["a", "b"], "left_anti")
+        pairs = materialise(pairs, "candidates")
+        if pairs.isEmpty():
+            continue
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(known.unionAll(confirmed(pairs)))
+        tried = tried.unionAll(pairs)
     rows = signed.select("doc_id", "n", "key").join(classes, ["n", "key"], "left").join(groups, F.col("id") == F.col("node"), "left")
     component = F.coalesce("component", "id", "doc_id")
     return rows.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))

@@ -137,6 +137,18 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert {(r.doc_id, r.component_id) for r in found.collect()} == {*((i, 0) for i, _ in texts), (900, 900), (901, 901)}
 
 
+def test_families_that_share_a_passage_stay_apart(spark):
+    # Made-up texts: 12 families of 12 near copies, all around the same 150 words.
+    passage = [f"shared{i}" for i in range(150)]
+    texts = []
+    for i in range(144):
+        own = [f"family{i % 12}x{j}" for j in range(60)]
+        own[i // 12 * 4] = f"only{i}"
+        texts.append((i, " ".join(passage + own)))
+    found = link_near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string"))
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(i, i % 12) for i, _ in texts}
+
+
 def test_personal_data(spark, folder):
     def luhn(digits):
         return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
