@@ -6,9 +6,9 @@ its ``MATCHES - 1`` most frequent postings, so long postings are merged only
 where nothing rarer can find the pair. Candidates are confirmed on full sets.
 
 Each posting list is first compared with one of its sets, which links most of a
-group of copies. Only sets still outside their list's main group are then
-compared with everything in the list they aren't linked with, so no link is
-lost and a group of copies is never paired in full.
+group of copies. Where a list still holds several groups, its sets go into a
+second index by their rarest shingles, which finds every remaining link: texts
+that share a long passage but little else never meet there.
 """
 
 from __future__ import annotations
@@ -57,19 +57,52 @@ def _word_hashes(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
 
 
-def _outside_main_group(postings: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Postings with their group so far, and those outside the largest group of
-    their list, with that group (main) and one member of it (probe)."""
+def _divided(postings: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Postings, with their ``group`` so far, of the lists that hold several groups;
+    and of these the ones outside the list's largest group, with that group
+    (``main``) and one member of it (``probe``)."""
     placed = postings.join(groups, F.col("id") == F.col("node"), "left")
-    placed = materialise(placed.select("at", "value", "id", F.coalesce("component", "id").alias("group")), "grouped-postings")
+    placed = placed.select(*postings.columns, F.coalesce("component", "id").alias("group"))
+    placed = materialise(placed, "grouped-postings")
     parts = placed.groupBy("at", "value", "group").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("id", "at").alias("draw"), "id")).alias("drawn")
+        F.count(F.lit(1)).alias("n_sets"), F.min(F.struct(F.xxhash64("id", "at").alias("draw"), "id")).alias("drawn")
     )
-    largest = F.max(F.struct("n", "group", F.col("drawn.id").alias("probe")))
+    largest = F.max(F.struct("n_sets", "group", F.col("drawn.id").alias("probe")))
     lists = parts.groupBy("at", "value").agg(largest.alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     lists = lists.select("at", "value", F.col("largest.group").alias("main"), F.col("largest.probe").alias("probe"))
-    lists = materialise(lists, "divided-lists")
-    return placed.join(lists.select("at", "value"), ["at", "value"], "left_semi"), placed.join(lists, ["at", "value"]).where("group <> main")
+    members = placed.join(materialise(lists, "divided-lists"), ["at", "value"])
+    return members, members.where("group <> main")
+
+
+def _rarest_shingles(docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """at, value, id, n, near: each set's rarest shingles, of which linked sets share one.
+
+    A set linked with a smaller or equal one shares a shingle that is among
+    its own rarest and ``near`` the front of the smaller set's.
+    """
+
+    def shingles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"id": frame["doc_id"], "value": [shingle_set(w, width).view(np.int64) for w in frame["words"]]})
+
+    sets = _word_hashes(docs).dropDuplicates(["doc_id"]).mapInPandas(shingles, "id bigint, value array<bigint>")
+    each = materialise(sets.select("id", F.explode("value").alias("value")), "shingles")
+    common = each.groupBy("value").agg(F.count(F.lit(1)).alias("n_sets"))
+    ranked = each.join(common, "value").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n_sets", "value"))).alias("all"))
+    n = F.size("all")
+    front = ranked.select("id", n.alias("n"), F.posexplode(F.slice("all", F.lit(1), (n + 1 - F.ceil(n * percent / 100)).cast("int"))))
+    near = F.col("pos") < F.col("n") + 1 - F.ceil(F.col("n") * 2 * percent / (100 + percent))
+    return front.where("col.n_sets > 1").select(F.lit(0).alias("at"), "col.value", "id", "n", near.alias("near"))
+
+
+def _pairs_across_groups(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Sets (a, b) of one list that aren't in one group and may be linked by their sizes."""
+    members, strays = _divided(postings, groups)
+    other = members.select("at", "value", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "near", "group")])
+    fit = (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent) & F.when(F.col("n") <= F.col("other_n"), F.col("near")).otherwise(F.col("other_near"))
+    once = (F.col("other_group") == F.col("main")) | (F.col("id") < F.col("other_id"))
+    met = strays.join(other, ["at", "value"]).where((F.col("group") != F.col("other_group")) & once & fit)
+    return met.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
 def link_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
@@ -131,24 +164,20 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
     def ordered(a: Column, b: Column) -> list[Column]:
         return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
-    tried = materialise(rare.where("id <> first").select(*ordered(F.col("first"), F.col("id"))).distinct(), "candidates")
-    groups = connected_components(confirmed(tried))
-    for in_full in (False, True):
-        members, strays = _outside_main_group(rare, groups)
-        if in_full:
-            other = members.select("at", "value", F.col("id").alias("other"), F.col("group").alias("other_group"))
-            strays = strays.join(other, ["at", "value"]).where(
-                (F.col("group") != F.col("other_group")) & ((F.col("other_group") == F.col("main")) | (F.col("id") < F.col("other")))
-            )
-        else:
-            strays = strays.withColumnRenamed("probe", "other")
-        pairs = strays.select(*ordered(F.col("id"), F.col("other"))).distinct().join(tried, ["a", "b"], "left_anti")
-        pairs = materialise(pairs, "candidates")
-        if pairs.isEmpty():
-            continue
+    def regrouped(groups: DataFrame, pairs: DataFrame) -> DataFrame:
         known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(known.unionAll(confirmed(pairs)))
-        tried = tried.unionAll(pairs)
+        return connected_components(known.unionAll(confirmed(pairs)))
+
+    first = materialise(rare.where("id <> first").select(*ordered(F.col("first"), F.col("id"))).distinct(), "candidates")
+    groups = connected_components(confirmed(first))
+    postings = rare.select("at", "value", "id")
+    _, strays = _divided(postings, groups)
+    probed = strays.select(*ordered(F.col("id"), F.col("probe"))).distinct().join(first, ["a", "b"], "left_anti")
+    groups = regrouped(groups, materialise(probed, "candidates"))
+    members, _ = _divided(postings, groups)
+    open_sets = materialise(members.select(F.col("id").alias("doc_id")).distinct(), "divided-sets")
+    rarest = _rarest_shingles(docs.join(open_sets, "doc_id", "left_semi"), percent, width)
+    groups = regrouped(groups, materialise(_pairs_across_groups(rarest, groups, percent), "candidates"))
     rows = signed.select("doc_id", "n", "key").join(classes, ["n", "key"], "left").join(groups, F.col("id") == F.col("node"), "left")
     component = F.coalesce("component", "id", "doc_id")
     return rows.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
