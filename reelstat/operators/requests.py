@@ -40,8 +40,9 @@ def stats_reads(requests: DataFrame) -> DataFrame:
 
 
 def one_row_per_request(requests: DataFrame, *columns: str) -> DataFrame:
-    """``request_id`` and ``columns``, one row per request (deliveries are copies)."""
-    return requests.select("request_id", *columns).dropDuplicates(["request_id"])
+    """``request_id`` and ``columns``, one row per request: deliveries are copies,
+    so equal rows collapse in a hash aggregate, without a sort."""
+    return requests.select("request_id", *columns).distinct()
 
 
 def counter_total(requests: DataFrame) -> DataFrame:
@@ -101,18 +102,14 @@ def endpoint_status_counts(requests: DataFrame) -> DataFrame:
 def duplicate_deliveries(requests: DataFrame) -> DataFrame:
     """Request ids delivered two or more times, and whether the copies differ.
 
-    Rows are first grouped on every column (NULL = NULL and NaN = NaN, as in
-    any Spark grouping), which collapses identical copies map-side; a request
-    id with more than one distinct row conflicts. Both steps are hash
-    aggregates, so a hot id costs one row per task and version.
+    Deliveries are counted on the id alone; only ids that repeat, few in any
+    log, have their whole rows compared (NULL = NULL and NaN = NaN, as in any
+    Spark grouping).
     """
-    versions = requests.groupBy(*requests.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = versions.groupBy("request_id").agg(
-        F.sum("_copies").alias("deliveries"), F.count(F.lit(1)).alias("_versions")
-    )
-    return per_id.where(F.col("deliveries") >= 2).select(
-        "request_id", F.col("deliveries").cast("bigint").alias("deliveries"), (F.col("_versions") > 1).alias("conflicting")
-    )
+    repeated = requests.groupBy(F.col("request_id").alias("_id")).agg(F.count(F.lit(1)).alias("deliveries"))
+    repeated = repeated.where(F.col("deliveries") >= 2)
+    versions = requests.join(repeated, F.col("request_id").eqNullSafe(F.col("_id"))).drop("_id").distinct()
+    return versions.groupBy("request_id", "deliveries").agg((F.count(F.lit(1)) > 1).alias("conflicting"))
 
 
 def approx_sessions_per_day(requests: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -15,13 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.tokens import SEPARATOR_CLASS, split_pieces
-from reelstat.operators.parallel import spread
 
 
 def tokens(df: DataFrame, text: str, keep: Sequence[str] = (), name: str = "token") -> DataFrame:
     """One row per token occurrence of ``text``, with the ``keep`` columns."""
-    source = spread(df.select(*keep, F.col(text)))
-    pieces = source.select(*keep, F.explode(split_pieces(F.col(text))).alias(name))
+    pieces = df.select(*keep, F.explode(split_pieces(F.col(text))).alias(name))
     return pieces.where(F.col(name) != F.lit(""))
 
 
@@ -31,7 +29,7 @@ def line_tokens(df: DataFrame, line_id: str = "line_id", text: str = "line") ->
     Only the first piece can be an empty leading one; when it is, every
     later piece moves up one position.
     """
-    pieces = spread(df.select(line_id, text)).select(
+    pieces = df.select(
         line_id,
         split_pieces(F.col(text)).alias("_pieces"),
         F.when(F.col(text).rlike("^" + SEPARATOR_CLASS), 0).otherwise(1).alias("_first"),
