@@ -18,8 +18,8 @@ def text_of(column: str = "text") -> Column:
 
 
 def lower_ascii(text: Column) -> Column:
-    """Lower-case A-Z only."""
-    return F.translate(text, UPPER, LOWER)
+    """Lower-case A-Z only. ``lower`` does just that to pure ASCII, and much faster."""
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
 def row_key() -> Column:

@@ -17,10 +17,10 @@ from reelstat.llm.common import BLANKS, lower_ascii, materialise, row_key, text_
 BATCHES = 4
 
 
-def _line_digest(line: Column) -> Column:
-    """Digest of the trimmed, lower-cased line; NULL for a blank line."""
-    key = lower_ascii(F.btrim(line, F.lit(BLANKS)))
-    return F.when(key != "", F.unhex(F.md5(key)))
+def _line_digests(lines: Column) -> Column:
+    """Digest of each trimmed, lower-cased line; NULL for a blank line."""
+    keys = F.transform(lines, lambda line: F.btrim(lower_ascii(line), F.lit(BLANKS)))
+    return F.transform(keys, lambda key: F.when(key != "", F.unhex(F.md5(key))))
 
 
 class LineRuns:
@@ -61,7 +61,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     ``n_lines`` (before dropping) and ``n_dropped``.
     """
     lines = F.split(text_of(), "\n")
-    digests = F.transform(lines, _line_digest)
+    digests = _line_digests(lines)
     per_doc = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(BATCHES)).alias("batch"),
         F.explode(F.array_distinct(digests)).alias("digest"),
