@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reelstat.llm.common import lower_ascii, materialise, text_of
 from reelstat.llm.components import connected_components
 
-COORDINATES, MATCHES = 64, 30  # at similarity 0.75, 48 agree on average; under 30 in about one pair of ten million
+COORDINATES, MATCHES = 64, 30  # at similarity 0.75, 48 agree on average; under 30 in about four pairs of ten million
 SPACES = r"[ \t\n\x0B\f\r]+"
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
