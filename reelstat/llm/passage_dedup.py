@@ -20,10 +20,12 @@ from reelstat.llm.common import BLANKS, lower_ascii, materialise, row_key, text_
 UNIT_END = r"(?<=[.!?\n])"
 
 
-def drop_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Returns doc_id, text (without repeats), n_removed (units) and removed
     (the start and end of each removed span in the original text, code points).
     NULL text counts as empty; rows repeating id and text are treated alike.
+    Only whole units count, so ``min_words`` is set well below the length of the
+    passages to catch: their first and last sentences are often cut or edited.
     """
     units = F.split(text_of(), UNIT_END)
     digest = F.transform(units, lambda u: F.xxhash64(lower_ascii(F.btrim(u, F.lit(BLANKS)))))
