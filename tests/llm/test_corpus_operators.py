@@ -14,6 +14,7 @@ from reelstat.llm import queries
 from reelstat.llm.exact_dedup import add_documents, open_index
 from reelstat.llm.near_dedup import link_near_duplicates
 from reelstat.llm.passage_dedup import drop_repeated_passages
+from reelstat.llm.personal_data import find_personal_data
 from reelstat.session import new_run_folder
 from tests.conftest import data_root
 
@@ -221,3 +222,14 @@ def test_empty_documents(spark, tmp_path):
         queries.exact_copies, queries.near_copies, queries.personal_spans, queries.toxic_documents, queries.document_quality,
     ):
         assert query(spark, str(tmp_path)).count() == 0, query.__name__
+
+
+def test_learnt_spans_add_secrets_and_leave_prose_alone(spark):
+    # Made-up addresses, keys and prose; none belongs to anyone.
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f'Prose with unremarkablewords{"abcdefgh"[i % 8]}. Write to u{i}@mail.example.com, token = "{key(i)}" here.') for i in range(200)]
+    rows += [(500, f'Nothing names "{key(500)}" here.'), (501, "Only extraordinarilylong words."), (502, None)]
+    found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [s.value for s in found[500].extra] == [f'"{key(500)}"']
+    assert [s.value for s in found[3].extra] == [f'"{key(3)}"']
+    assert found[501].extra == [] and found[502].extra == []
