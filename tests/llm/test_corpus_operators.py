@@ -233,3 +233,13 @@ def test_learnt_spans_add_secrets_and_leave_prose_alone(spark):
     assert [s.value for s in found[500].extra] == [f'"{key(500)}"']
     assert [s.value for s in found[3].extra] == [f'"{key(3)}"']
     assert found[501].extra == [] and found[502].extra == []
+
+
+def test_a_phone_number_before_other_digits_is_found_whole(spark):
+    # Made-up numbers and addresses; none belongs to anyone.
+    rows = [(i, f"Call +1 ({200 + i}) 555-{1000 + 7 * i} today, room {i} 12 of {1900 + i % 90}.") for i in range(300)]
+    rows += [(500, "Call +1 (826) 555-4081 190.137.223.204 today."), (501, "Seats 12 14 16 18 20 22 are free.")]
+    found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found[500].phone == [] and [s.value for s in found[500].ip] == ["190.137.223.204"]
+    assert [tuple(s) for s in found[500].extra] == [(5, 22, "+1 (826) 555-4081")]
+    assert found[501].extra == []
