@@ -243,3 +243,12 @@ def test_a_phone_number_before_other_digits_is_found_whole(spark):
     assert found[500].phone == [] and [s.value for s in found[500].ip] == ["190.137.223.204"]
     assert [tuple(s) for s in found[500].extra] == [(5, 22, "+1 (826) 555-4081")]
     assert found[501].extra == []
+
+
+def test_what_adjoins_a_number_tells_where_it_ends(spark):
+    # Made-up numbers and addresses; half of the numbers have an extension.
+    rows = [(i, f"Call +1 ({200 + i}) 555-{1000 + 7 * i}{'-12' * (i % 2)} today.") for i in range(400)]
+    rows += [(500, "Call +1 (826) 555-4081 190.137.223.204 today."), (501, "Call +1 (826) 555-4081-12 190.137.223.204 today.")]
+    found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [s.value for s in found[500].extra] == ["+1 (826) 555-4081"]
+    assert [s.value for s in found[501].extra] == ["+1 (826) 555-4081-12"]
