@@ -85,11 +85,13 @@ def train_tagger(words: np.ndarray, tags: np.ndarray, size: int, rounds: int = 6
     return emit, move
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, threshold: float = 0.7) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, sequences: int = 4000, threshold: float = 0.7) -> DataFrame:
     """doc_id, held_out, score, predicted and spans (offsets of toxic words) of every row.
 
     Learns only from labelled rows that aren't held out: word statistics from
-    all, the tagger and its calibration from at most ``sample`` of each label.
+    all, the calibration from the whole texts of at most ``sample`` documents,
+    half of them toxic, and the tagger from sequences anywhere in them: at most
+    ``sequences`` with toxic words and as many others.
     A text without words, or any text if no toxic label is known, scores by
     the calibration's constant alone.
     """
@@ -99,12 +101,25 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, thres
     ids = {w: i + 1 for i, w in enumerate(table["word"])}
     marked = np.array([False, *((table["odds"] > 3) & (table["t"] >= 5))], bool)
     order = F.xxhash64("doc_id", F.lit(3))
-    drawn = [r for toxic in (0, 1) for r in known.where(F.col("toxic") == toxic).orderBy(order).limit(sample // 2).select("toxic", F.substring(text_of(), 1, 1 << 16).alias("text")).collect()]
-    label = np.array([r["toxic"] for r in drawn], float)
-    words, owner, _ = _sequences([r["text"] for r in drawn], ids)
-    tags = (words >= 0) & marked[np.maximum(words, 0)] & (label[owner][:, None] == 1 if len(owner) else False)
-    telling = tags.any(1) | (np.arange(len(words)) % 8 == 0)
-    emit, move = train_tagger(words[telling], tags[telling], len(ids) + 1)
+    picked = [known.where(F.col("toxic") == toxic).select("doc_id").orderBy(order).limit(sample // 2) for toxic in (0, 1)]
+    drawn = known.join(F.broadcast(picked[0].union(picked[1])), "doc_id", "left_semi").select("doc_id", "toxic", text_of().alias("text"))
+    drawn = materialise(drawn, "toxicity-sample")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), 500):
+                part = frame.iloc[at : at + 500]
+                words, owner, _ = _sequences(list(part["text"]), ids)
+                toxic = part["toxic"].to_numpy()[owner] == 1
+                telling = (marked[np.maximum(words, 0)] & (words >= 0)).any(1) & toxic
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[owner], "toxic": toxic, "telling": telling, "words": list(words)})
+
+    parts = materialise(drawn.mapInPandas(cut, f"doc_id {id_type}, toxic boolean, telling boolean, words array<int>"), "toxicity-sequences")
+    learnt = [r for telling in (True, False) for r in parts.where(F.col("telling") == telling).orderBy(F.xxhash64("doc_id", "words")).limit(sequences).select("toxic", "words").collect()]
+    words = np.array([r["words"] for r in learnt], np.int32).reshape(-1, LENGTH)
+    tags = (words >= 0) & marked[np.maximum(words, 0)] & np.array([r["toxic"] for r in learnt], bool)[:, None]
+    emit, move = train_tagger(words, tags, len(ids) + 1)
 
     def summary(texts: list[str]) -> tuple[np.ndarray, list[list[list[int]]]]:
         words, owner, offsets = _sequences(texts, ids)
@@ -119,9 +134,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, thres
                 spans[i].append(list(offsets[i][(at + row - first) * LENGTH + col]))
         return np.stack([np.ones(len(texts)), top, np.log1p(total)], 1), spans
 
+    def summed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), 500):
+                part = frame.iloc[at : at + 500]
+                yield pd.DataFrame({"label": part["toxic"].to_numpy(float), "inputs": list(summary(list(part["text"]))[0])})
+
     weights = np.array([-2.0, 0.0, 0.0])
+    judged = drawn.mapInPandas(summed, "label double, inputs array<double>").collect()
+    label = np.array([r["label"] for r in judged], float)
     if 0 < label.sum() < len(label):
-        inputs, _ = summary([r["text"] for r in drawn])
+        inputs = np.array([r["inputs"] for r in judged])
         for _ in range(100):  # bounded Newton steps of a logistic regression with a small ridge
             p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
             slope = inputs.T @ (label - p) - 0.1 * weights
@@ -136,6 +159,5 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, thres
                 score = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
                 yield part[["doc_id", "held_out"]].assign(score=score, predicted=(score >= threshold).astype("int32"), spans=spans)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), text_of().alias("text"))
     return rows.mapInPandas(run, f"doc_id {id_type}, held_out boolean, score double, predicted int, spans array<array<bigint>>")

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from reelstat.llm import queries
+from reelstat.llm import queries, toxicity
 from reelstat.llm.exact_dedup import add_documents, open_index
 from reelstat.llm.near_dedup import link_near_duplicates
 from reelstat.llm.passage_dedup import drop_repeated_passages
@@ -186,6 +186,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert sum((a > b) + (a == b) / 2 for a in good for b in bad) / len(good) / len(bad) > 0.9
 
 
+def test_toxic_words_late_in_long_texts_are_learnt(spark):
+    # Made-up texts; "nastyword" stands for any offending word.
+    calm = "plain words in a calm text " * 2600
+    rows = [(i, calm + ("ends with nastyword here" if i % 2 else "ends with nothing here")) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = toxicity.score_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 2 as toxic")).collect()
+    for r in found:
+        start = len(calm) + len("ends with ")
+        assert r.predicted == r.doc_id % 2 and r.spans == ([[start, start + len("nastyword")]] if r.doc_id % 2 else [])
+
+
 def test_page_text(spark, folder):
     pages = dict(table(spark, folder, "pages", "page_id", "html"))
     for r in queries.page_text(spark, folder).collect():
