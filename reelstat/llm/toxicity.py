@@ -49,8 +49,8 @@ def _sequences(texts: list[str], ids: dict[str, int]) -> tuple[np.ndarray, np.nd
     return np.array(rows, np.int32).reshape(-1, LENGTH), np.array(owner, np.int64), offsets
 
 
-def marginals(words: np.ndarray, emit: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """P(toxic) of each word, and the expected transitions summed over all sequences."""
+def marginals(words: np.ndarray, emit: np.ndarray, move: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """P(toxic) of each word, and the expected transitions summed over all sequences, by ``weight`` if given."""
     real = words >= 0
     score = np.exp(np.clip(np.stack([np.zeros_like(words, float), np.where(real, emit[words], 0.0)], -1), -30, 30))
     step = np.exp(move)
@@ -64,23 +64,25 @@ def marginals(words: np.ndarray, emit: np.ndarray, move: np.ndarray) -> tuple[np
         back[:, t] = b / b.sum(-1, keepdims=True)
     both = ahead * back
     pairs = ahead[:, :-1, :, None] * step * (score * back)[:, 1:, None, :]
-    pairs = (pairs / pairs.sum((-1, -2), keepdims=True))[real[:, 1:]]
-    return np.where(real, (both / both.sum(-1, keepdims=True))[..., 1], 0.0), pairs.sum(0)
+    counted = real[:, 1:] * (1.0 if weight is None else weight[:, None])
+    moves = np.tensordot(counted, pairs / pairs.sum((-1, -2), keepdims=True), 2)
+    return np.where(real, (both / both.sum(-1, keepdims=True))[..., 1], 0.0), moves
 
 
-def train_tagger(words: np.ndarray, tags: np.ndarray, size: int, rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:
-    """Maximum-likelihood weights by gradient steps scaled per feature."""
+def train_tagger(words: np.ndarray, tags: np.ndarray, weight: np.ndarray, size: int, rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:
+    """Maximum-likelihood weights by gradient steps scaled per feature. Each sequence stands for ``weight`` ones."""
     emit, move = np.full(size, -2.0), np.zeros((2, 2))
     if not len(words):
         return emit, move
     real = words >= 0
-    counts = np.bincount(words[real], minlength=size) + 1.0
-    wanted = np.bincount(words[real], weights=tags[real], minlength=size)
-    both = real[:, 1:]
-    seen = np.array([[((tags[:, :-1] == i) & (tags[:, 1:] == j) & both).sum() for j in (0, 1)] for i in (0, 1)], float)
+    each = np.broadcast_to(weight[:, None], words.shape)
+    counts = np.bincount(words[real], weights=each[real], minlength=size) + 1.0
+    wanted = np.bincount(words[real], weights=(each * tags)[real], minlength=size)
+    both = real[:, 1:] * each[:, 1:]
+    seen = np.array([[(((tags[:, :-1] == i) & (tags[:, 1:] == j)) * both).sum() for j in (0, 1)] for i in (0, 1)], float)
     for _ in range(rounds):
-        toxic, moves = marginals(words, emit, move)
-        emit += 4.0 * (wanted - np.bincount(words[real], weights=toxic[real], minlength=size) - 0.01 * emit) / counts
+        toxic, moves = marginals(words, emit, move, weight)
+        emit += 4.0 * (wanted - np.bincount(words[real], weights=(each * toxic)[real], minlength=size) - 0.01 * emit) / counts
         move += (seen - moves) / (seen + moves + 1.0)
     return emit, move
 
@@ -91,7 +93,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, seque
     Learns only from labelled rows that aren't held out: word statistics from
     all, the calibration from the whole texts of at most ``sample`` documents,
     half of them toxic, and the tagger from sequences anywhere in them: at most
-    ``sequences`` with toxic words and as many others.
+    ``sequences`` with toxic words and as many others, each kind weighted to
+    stand for all of its sequences in the sample.
     A text without words, or any text if no toxic label is known, scores by
     the calibration's constant alone.
     """
@@ -116,10 +119,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, seque
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[owner], "toxic": toxic, "telling": telling, "words": list(words)})
 
     parts = materialise(drawn.mapInPandas(cut, f"doc_id {id_type}, toxic boolean, telling boolean, words array<int>"), "toxicity-sequences")
-    learnt = [r for telling in (True, False) for r in parts.where(F.col("telling") == telling).orderBy(F.xxhash64("doc_id", "words")).limit(sequences).select("toxic", "words").collect()]
+    learnt = [r for telling in (True, False) for r in parts.where(F.col("telling") == telling).orderBy(F.xxhash64("doc_id", "words")).limit(sequences).select("toxic", "telling", "words").collect()]
     words = np.array([r["words"] for r in learnt], np.int32).reshape(-1, LENGTH)
     tags = (words >= 0) & marked[np.maximum(words, 0)] & np.array([r["toxic"] for r in learnt], bool)[:, None]
-    emit, move = train_tagger(words, tags, len(ids) + 1)
+    telling = np.array([r["telling"] for r in learnt], bool)
+    total = {r["telling"]: r["count"] for r in parts.groupBy("telling").count().collect()}
+    weight = np.where(telling, total.get(True, 0) / max(telling.sum(), 1), total.get(False, 0) / max((~telling).sum(), 1))
+    emit, move = train_tagger(words, tags, weight, len(ids) + 1)
 
     def summary(texts: list[str]) -> tuple[np.ndarray, list[list[list[int]]]]:
         words, owner, offsets = _sequences(texts, ids)

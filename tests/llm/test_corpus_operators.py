@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from reelstat.llm import queries, toxicity
@@ -197,6 +198,16 @@ def test_toxic_words_late_in_long_texts_are_learnt(spark):
         assert r.predicted == r.doc_id % 2 and r.spans == ([[start, start + len("nastyword")]] if r.doc_id % 2 else [])
 
 
+def test_weighted_sequences_count_as_that_many():
+    rng = np.random.default_rng(1)
+    words = rng.integers(0, 6, (40, toxicity.LENGTH))
+    tags = (words == 5) & (np.arange(40) < 20)[:, None]
+    weight = np.where(np.arange(40) < 20, 1, 8)
+    got = toxicity.train_tagger(words, tags, weight, 6)
+    want = toxicity.train_tagger(np.repeat(words, weight, 0), np.repeat(tags, weight, 0), np.ones(weight.sum()), 6)
+    assert all(np.allclose(g, w) for g, w in zip(got, want))
+
+
 def test_page_text(spark, folder):
     pages = dict(table(spark, folder, "pages", "page_id", "html"))
     for r in queries.page_text(spark, folder).collect():
