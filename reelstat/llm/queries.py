@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import decontamination, exact_dedup, line_dedup, main_text, mixing, near_dedup, passage_dedup, personal_data, quality, toxicity
+from reelstat.llm import (
+    decontamination,
+    exact_dedup,
+    lexical_search,
+    line_dedup,
+    main_text,
+    mixing,
+    near_dedup,
+    passage_dedup,
+    personal_data,
+    quality,
+    simhash,
+    toxicity,
+)
 from reelstat.session import new_run_folder
 from reelstat.sources.tables import read_table
 
@@ -59,3 +72,11 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")).drop("_row")
+
+
+def simhash_copies(spark: SparkSession, folder: str) -> DataFrame:
+    return simhash.link_by_simhash(read_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
