@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstat.session import new_run_folder
 from reelstat.sources.tables import EVENTS_SCHEMA, MOVIE_CATALOG_SCHEMA, TEXT_LINES_SCHEMA, VISIT_REQUESTS_SCHEMA
 from reelstat.streaming import counters, ingest
-from reelstat.streaming.sinks import counter_value, latest_published
+from reelstat.streaming.published import counter_value, latest_published
 from reelstat.streaming.sources import stream_table
 
 
@@ -28,7 +28,7 @@ def visit_counter_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live visit counter over the request log; the value after all rows arrived."""
     run = new_run_folder(spark, "visit-counter-stream")
     requests = stream_table(spark, folder, "visit_requests", VISIT_REQUESTS_SCHEMA)
-    _drain(counters.publish(counters.visit_counts(requests), f"{run}/counter", f"{run}/checkpoint", mode="complete"))
+    _drain(counters.publish(counters.visit_counts(requests), f"{run}/counter", f"{run}/checkpoint", [], mode="complete"))
     return counter_value(spark, f"{run}/counter", "visits", counters.VISITS_SCHEMA)
 
 
@@ -36,15 +36,30 @@ def visits_per_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Increments per one-minute event-time window, late requests included."""
     run = new_run_folder(spark, "visits-per-minute-stream")
     requests = stream_table(spark, folder, "visit_requests", VISIT_REQUESTS_SCHEMA)
-    _drain(counters.publish(counters.visits_per_minute(requests), f"{run}/windows", f"{run}/checkpoint"))
+    _drain(counters.publish(counters.visits_per_minute(requests), f"{run}/windows", f"{run}/checkpoint", ["window_start"]))
     return latest_published(spark, f"{run}/windows", ["window_start"], counters.MINUTE_VISITS_SCHEMA)
 
 
+def published_counter_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Increments per minute, read from folded results.
+
+    Every batch publishes the windows it changed, and what was published is
+    folded while the stream goes on, so reading the counter costs the same
+    after any number of batches.
+    """
+    run = new_run_folder(spark, "folded-visits")
+    requests = stream_table(spark, folder, "visit_requests", VISIT_REQUESTS_SCHEMA, files_per_batch=16)
+    minutes = counters.visits_per_minute(requests)
+    _drain(counters.publish(minutes, f"{run}/windows", f"{run}/checkpoint", ["window_start"], fold_every=1))
+    read = latest_published(spark, f"{run}/windows", ["window_start"], counters.MINUTE_VISITS_SCHEMA)
+    return read.select("window_start", "visits")
+
+
 def event_counter_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live counter over the event table; the total after all rows arrived."""
     run = new_run_folder(spark, "event-counter-stream")
     events = stream_table(spark, folder, "events", EVENTS_SCHEMA)
-    _drain(counters.publish(counters.event_totals(events), f"{run}/counter", f"{run}/checkpoint", mode="complete"))
+    _drain(counters.publish(counters.event_totals(events), f"{run}/counter", f"{run}/checkpoint", [], mode="complete"))
     return counter_value(spark, f"{run}/counter", "total", counters.TOTAL_SCHEMA)
 
 
@@ -52,7 +67,7 @@ def word_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts over arriving text lines."""
     run = new_run_folder(spark, "word-counts-stream")
     lines = stream_table(spark, folder, "text_lines", TEXT_LINES_SCHEMA)
-    _drain(counters.publish(counters.running_word_counts(lines), f"{run}/counts", f"{run}/checkpoint"))
+    _drain(counters.publish(counters.running_word_counts(lines), f"{run}/counts", f"{run}/checkpoint", ["word"]))
     return latest_published(spark, f"{run}/counts", ["word"], counters.WORD_COUNT_SCHEMA)
 
 

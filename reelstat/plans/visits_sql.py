@@ -82,6 +82,8 @@ SELECT date_trunc('minute', ts) AS window_start, date_trunc('minute', ts) + INTE
 FROM visit_requests WHERE {_INCREMENT} GROUP BY 1, 2
 """
 
+FOLDED_VISITS_SQL = f"SELECT window_start, visits FROM ({VISITS_PER_MINUTE_STREAM_SQL})"
+
 VISIT_COUNTER_STREAM_SQL = VISIT_TOTAL_SQL
 
 REQUEST_LOG_INGEST_SQL = """

@@ -1,9 +1,8 @@
 """Writing job outputs as parquet tables.
 
-Batch jobs write into folders that must not exist yet, so a job never
-replaces data it did not make. Streaming micro-batches write one folder per
-batch id; a replayed batch finds its folder complete and writes nothing,
-which makes replays after a restart idempotent.
+Jobs write into folders that must not exist yet, so a job never replaces
+data it did not make. Streaming batches are published with
+``reelstat.streaming.published``.
 """
 
 from __future__ import annotations
@@ -11,8 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -42,39 +40,3 @@ def write_and_reread(df: DataFrame, path: str) -> DataFrame:
     written files instead of recomputing the plan (a durable lineage cut)."""
     write_table(df, path)
     return df.sparkSession.read.parquet(path)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when a write to ``path`` finished: Spark's job commit leaves a
-    ``_SUCCESS`` file after all data files are in place."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
-    except AnalysisException:
-        return False
-    return True
-
-
-def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> str:
-    """Write one micro-batch to ``folder/batch_id=<id>`` unless it is already committed.
-
-    A folder with data files but no commit marker is the remains of a write
-    that died while committing; it is reported instead of being kept as if
-    complete or deleted. Nothing is ever deleted: the write appends, which
-    also works into an empty folder left by an aborted write.
-    """
-    spark = df.sparkSession
-    path = f"{folder.rstrip('/')}/batch_id={batch_id}"
-    if is_committed(spark, path):
-        return path
-    if table_exists(spark, path):
-        raise RuntimeError(f"{path} holds files of an unfinished write; move it aside and replay the batch")
-    df.write.mode("append").parquet(path)
-    return path

@@ -11,13 +11,16 @@ cluster use the RocksDB state store provider
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstat.operators.requests import increments
 from reelstat.operators.words import tokens
-from reelstat.streaming.sinks import publish_batches, start
+from reelstat.streaming.published import newest_per_key, publish_batches
+from reelstat.streaming.sinks import start
 
 VISITS_SCHEMA = "visits BIGINT"
 TOTAL_SCHEMA = "total BIGINT"
@@ -53,7 +56,20 @@ def running_word_counts(lines: DataFrame, text: str = "line") -> DataFrame:
     return tokens(lines, text).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
-def publish(aggregate: DataFrame, folder: str, checkpoint: str, mode: str = "update", available_now: bool = True) -> StreamingQuery:
-    """Run ``aggregate`` and publish the rows it updates after every batch."""
-    writer = aggregate.writeStream.outputMode(mode).foreachBatch(publish_batches(folder))
+def publish(
+    aggregate: DataFrame,
+    folder: str,
+    checkpoint: str,
+    key: Sequence[str],
+    mode: str = "update",
+    available_now: bool = True,
+    fold_every: int = 100,
+) -> StreamingQuery:
+    """Run ``aggregate``, which has one row per ``key``, and publish the rows it
+    updates after every batch.
+
+    After every ``fold_every`` batches the published rows are folded into one per
+    key, which rewrites the whole result: fold larger results less often.
+    """
+    writer = aggregate.writeStream.outputMode(mode).foreachBatch(publish_batches(folder, newest_per_key(key), fold_every))
     return start(writer, checkpoint, available_now)

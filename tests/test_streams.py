@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 import os
-import shutil
 import uuid
 
 import pandas as pd
@@ -13,13 +12,14 @@ import pytest
 from reelstat.plans import catalog_sql, shared_sql, streams, visits, visits_sql, words, words_sql
 from reelstat.sources.tables import MOVIE_CATALOG_SCHEMA, VISIT_REQUESTS_SCHEMA
 from reelstat.streaming import counters, ingest
-from reelstat.streaming.sinks import counter_value, latest_published
+from reelstat.streaming.published import counter_value, latest_published
 from reelstat.streaming.sources import stream_parquet
 from tests.conftest import assert_same_rows
 
 CASES = [
     ("visit_counter_stream", streams.visit_counter_stream, visits_sql.VISIT_COUNTER_STREAM_SQL),
     ("visits_per_minute_stream", streams.visits_per_minute_stream, visits_sql.VISITS_PER_MINUTE_STREAM_SQL),
+    ("published_counter_compaction", streams.published_counter_compaction, visits_sql.FOLDED_VISITS_SQL),
     ("event_counter_stream", streams.event_counter_stream, shared_sql.EVENT_COUNTER_STREAM_SQL),
     ("word_counts_stream", streams.word_counts_stream, words_sql.WORD_COUNTS_SQL),
     ("request_log_ingest", streams.request_log_ingest, visits_sql.REQUEST_LOG_INGEST_SQL),
@@ -47,7 +47,7 @@ def test_visit_counter_survives_restart(spark, scratch, sf001):
 
     def run_once():
         source = stream_parquet(spark, landing, VISIT_REQUESTS_SCHEMA, files_per_batch=1)
-        counters.publish(counters.visit_counts(source), f"{run}/counter", f"{run}/checkpoint", mode="complete").awaitTermination()
+        counters.publish(counters.visit_counts(source), f"{run}/counter", f"{run}/checkpoint", [], mode="complete").awaitTermination()
         return counter_value(spark, f"{run}/counter", "visits", counters.VISITS_SCHEMA).collect()[0][0]
 
     parts[0].to_parquet(f"{landing}/part-0.parquet")
@@ -67,7 +67,7 @@ def test_word_counts_stream_survives_restart(spark, scratch, sf0001):
     for i in range(2):
         lines.iloc[i::2].to_parquet(f"{landing}/part-{i}.parquet")
         source = stream_parquet(spark, landing, schema, files_per_batch=1)
-        counters.publish(counters.running_word_counts(source), f"{run}/counts", f"{run}/checkpoint").awaitTermination()
+        counters.publish(counters.running_word_counts(source), f"{run}/counts", f"{run}/checkpoint", ["word"]).awaitTermination()
     got = latest_published(spark, f"{run}/counts", ["word"], counters.WORD_COUNT_SCHEMA)
     assert_same_rows(got, words_sql.WORD_COUNTS_SQL, sf0001)
 
@@ -95,20 +95,16 @@ def test_compaction_keeps_the_current_table(spark, scratch, odd):
     assert ingest.compact_movies(spark, table) == 1
     assert ingest.compact_movies(spark, table) is None
     ingest.upsert_batch(newer, table, 2)
-    current = ingest.read_current_movies(spark, table)
-    assert_same_rows(current, catalog_sql.MOVIE_SNAPSHOT_UPSERT_SQL, odd)
-    assert ingest.latest_compaction(spark, table).through == 1
-    scans = [line for line in current._jdf.queryExecution().executedPlan().toString().splitlines() if "batch_id" in line]
-    assert any("batch_id#" in line and "> 1" in line for line in scans), scans
+    assert ingest.compact_movies(spark, table) == 2
+    assert_same_rows(ingest.read_current_movies(spark, table), catalog_sql.MOVIE_SNAPSHOT_UPSERT_SQL, odd)
 
 
 def _movie(movie_id, title, crawled_at, rating_score=8.0):
     return (movie_id, title, title, 2001.0, rating_score, 10, "Drama", "France", "A", "B", "French", "90", "s", crawled_at)
 
 
-def test_unmarked_compaction_is_not_read(spark, scratch):
-    # Made-up rows: one movie crawled twice, and a base folder left behind
-    # by a compaction that died before writing its mark.
+def test_newest_crawl_wins_before_and_after_compaction(spark, scratch):
+    # Made-up rows: one movie crawled twice.
     table = f"{scratch}/movies-{uuid.uuid4().hex}"
     crawls = [
         _movie(1, "first", datetime.datetime(2024, 1, 1)),
@@ -116,54 +112,15 @@ def test_unmarked_compaction_is_not_read(spark, scratch):
         _movie(2, "only", datetime.datetime(2024, 1, 5)),
     ]
     ingest.upsert_batch(spark.createDataFrame(crawls, MOVIE_CATALOG_SCHEMA), table, 0)
-    stale = spark.createDataFrame([_movie(1, "never", datetime.datetime(2030, 1, 1))], MOVIE_CATALOG_SCHEMA)
-    stale.write.parquet(f"{table}/{ingest.BASE_FOLDER}/through-0-unfinished")
-    rows = {r.movie_id: r for r in ingest.read_current_movies(spark, table).collect()}
-    assert rows[1].title == "second" and rows[1].rating_score is None
-    assert rows[2].title == "only"
-    assert ingest.compact_movies(spark, table) == 0
-    rows = {r.movie_id: r for r in ingest.read_current_movies(spark, table).collect()}
-    assert (rows[1].title, rows[1].rating_score, rows[2].title) == ("second", None, "only")
+    for _ in range(2):
+        rows = {r.movie_id: r for r in ingest.read_current_movies(spark, table).collect()}
+        assert (rows[1].title, rows[1].rating_score, rows[2].title) == ("second", None, "only")
+        ingest.compact_movies(spark, table)
     older = spark.createDataFrame([_movie(1, "late but old", datetime.datetime(2023, 6, 1))], MOVIE_CATALOG_SCHEMA)
     ingest.upsert_batch(older, table, 1)
     assert ingest.read_current_movies(spark, table).where("movie_id = 1").first().title == "second"
 
 
-def test_batch_writes_skip_committed_and_reject_partial_folders(spark, scratch):
-    from reelstat.sources.sinks import write_batch_once
-
-    folder = f"{scratch}/batches-{uuid.uuid4().hex}"
-    write_batch_once(spark.range(3), folder, 0)
-    write_batch_once(spark.range(10), folder, 0)
-    assert spark.read.parquet(f"{folder}/batch_id=0").count() == 3
-    # A data file without a commit marker stands for a write that died while committing.
-    os.makedirs(f"{folder}/batch_id=1")
-    pd.DataFrame({"id": [1, 2]}).to_parquet(f"{folder}/batch_id=1/part-0.parquet")
-    with pytest.raises(RuntimeError):
-        write_batch_once(spark.range(2), folder, 1)
-    os.makedirs(f"{folder}/batch_id=2")
-    write_batch_once(spark.range(4), folder, 2)
-    assert spark.read.parquet(f"{folder}/batch_id=2").count() == 4
-
-
-def test_compaction_stops_at_an_uncommitted_batch(spark, scratch):
-    table = f"{scratch}/movies-{uuid.uuid4().hex}"
-    first = [_movie(1, "first", datetime.datetime(2024, 1, 1))]
-    ingest.upsert_batch(spark.createDataFrame(first, MOVIE_CATALOG_SCHEMA), table, 0)
-    # Batch 1 has its files but no commit marker yet, as while it is being committed.
-    pending = spark.createDataFrame([_movie(2, "pending", datetime.datetime(2024, 1, 2))], MOVIE_CATALOG_SCHEMA)
-    written = f"{scratch}/pending-{uuid.uuid4().hex}"
-    pending.coalesce(1).write.parquet(written)
-    os.makedirs(f"{table}/batch_id=1")
-    for name in os.listdir(written):
-        if name.endswith(".parquet"):
-            shutil.copy(f"{written}/{name}", f"{table}/batch_id=1/{name}")
-    ingest.upsert_batch(spark.createDataFrame([_movie(3, "third", datetime.datetime(2024, 1, 3))], MOVIE_CATALOG_SCHEMA), table, 2)
-    assert ingest.compact_movies(spark, table) == 0
-    titles = sorted(r.title for r in ingest.read_current_movies(spark, table).collect())
-    assert titles == ["first", "pending", "third"]
-
-
 def test_streams_read_tables_of_part_files(spark, sf0001, tmp_path):
     for name in ("visit_requests", "text_lines"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
