@@ -10,7 +10,7 @@ late they arrived.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.operators.counters import with_running_total
@@ -137,3 +137,52 @@ def latency_percentiles(
     )
     names = [f"p{int(round(p * 100))}_ms" for p in probabilities]
     return grouped.select("endpoint", "method", "day", "requests", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+
+
+def visitor_visits(requests: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Visits: a visitor's requests, in order of ``ts``, that follow each other within ``gap``.
+
+    One row per visit: session_id, visit_start, visit_end, requests and how many
+    of these are increments. Requests without a session_id are left out.
+
+    Requests within one slot as long as ``gap`` always belong together. They are
+    counted per visitor and slot, combining in every task first, so the ordered
+    step sees at most one row per slot of a visitor, however many requests it had.
+    """
+    is_increment = (
+        (F.col("endpoint") == INCREMENT_ENDPOINT) & (F.col("method") == INCREMENT_METHOD) & (F.col("status") == SUCCESS_STATUS)
+    )
+    sent = requests.where(F.col("session_id").isNotNull()).withColumn("_increment", is_increment)
+    slots = one_row_per_request(sent, "session_id", "ts", "_increment").groupBy("session_id", F.window("ts", gap)).agg(
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if("_increment").alias("increments"),
+    )
+    in_order = Window.partitionBy("session_id").orderBy("_first")
+    starts = F.col("_first") > F.lag("_last").over(in_order) + F.expr(f"interval {gap}")
+    visits = slots.withColumn("_starts", F.coalesce(starts, F.lit(True)).cast("int"))
+    visits = visits.withColumn("_visit", F.sum("_starts").over(in_order))
+    return visits.groupBy("session_id", "_visit").agg(
+        F.min("_first").alias("visit_start"),
+        F.max("_last").alias("visit_end"),
+        F.sum("requests").alias("requests"),
+        F.sum("increments").cast("bigint").alias("increments"),
+    ).drop("_visit")
+
+
+def visitor_retention(requests: DataFrame) -> DataFrame:
+    """Visitors of each first week who were there again in later weeks, and their share.
+
+    Weeks start on Monday. A visitor's weeks are collected in one set, which holds
+    at most one entry per week of the log.
+    """
+    weeks = requests.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
+        F.collect_set(F.to_date(F.date_trunc("week", "ts"))).alias("_weeks")
+    )
+    seen = weeks.select(F.array_min("_weeks").alias("first_week"), F.explode("_weeks").alias("_week"))
+    later = (F.datediff("_week", "first_week") / 7).cast("int").alias("weeks_later")
+    counts = seen.groupBy("first_week", later).agg(F.count(F.lit(1)).alias("visitors"))
+    # Week 0 has every visitor of the first week, so it is the largest count.
+    newcomers = F.max("visitors").over(Window.partitionBy("first_week"))
+    return counts.withColumn("share", F.col("visitors") / newcomers)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.tokens import SEPARATOR_CLASS, split_pieces
+from reelstat.session import cut_lineage
 
 
 def tokens(df: DataFrame, text: str, keep: Sequence[str] = (), name: str = "token") -> DataFrame:
@@ -82,3 +83,21 @@ def approx_top_words(token_rows: DataFrame, k: int = 10, token: str = "token") -
     answer carries no estimation error.
     """
     return top_words(word_counts(token_rows, token), k)
+
+
+def characteristic_words(token_rows: DataFrame, group: str, k: int = 10, token: str = "token") -> DataFrame:
+    """Per group: the ``k`` words that set it apart from the other groups.
+
+    A word scores its count in the group times ln(groups / groups with the word),
+    so a word of every group scores 0 and is left out. Ordered by score desc, then
+    word. The counts are written once, since they serve the groups per word as well.
+    """
+    counts = token_rows.groupBy(group, F.col(token).alias("word")).agg(F.count(F.lit(1)).alias("count"))
+    counts = cut_lineage(counts)
+    n_groups = counts.agg(F.count_distinct(group)).first()[0]
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_groups")).where(F.col("_groups") < n_groups)
+    weight = F.log(F.lit(float(n_groups)) / F.col("_groups"))
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("count") * weight, 6)).where(F.col("score") > 0)
+    window = Window.partitionBy(group).orderBy(F.col("score").desc(), F.col("word").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
+    return ranked.select(group, "rank", "word", "count", F.col("_groups").alias("files"), "score")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators import cleaning, profiling, ranking, snapshot, stats, trends
+from reelstat.operators import cleaning, labels, profiling, ranking, snapshot, stats, trends
 from reelstat.sources.tables import read_table
 
 CATALOG = "movie_catalog"
@@ -263,3 +263,18 @@ def search_country(
 def movies_constant_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Every crawled row with constants for missing scores, votes and countries."""
     return cleaning.fill_constant(catalog(spark, folder), {"rating_score": 7.0, "rating_count": 0, "countries": "unknown"})
+
+
+# --- histories and labels ----------------------------------------------------
+
+LABEL_KINDS = {"genres": "genre", "countries": "country", "directors": "director", "actors": "actor"}
+
+
+def movie_rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How each movie's score and votes moved between crawls, with periods of validity."""
+    return snapshot.rating_history(catalog(spark, folder))
+
+
+def movie_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per current movie and single genre, country, director or actor."""
+    return labels.cell_labels(current_snapshot(spark, folder), "movie_id", LABEL_KINDS)

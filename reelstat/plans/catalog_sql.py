@@ -241,3 +241,22 @@ SNAPSHOT_COUNTRY_LEADERBOARD_SQL = (
     + CLEANED_MOVIES_CTE.replace("FROM movie_catalog", "FROM snapshot")
     + _leaderboard("countries")
 )
+
+MOVIE_RATING_HISTORY_SQL = """
+WITH crawls AS (SELECT DISTINCT movie_id, crawled_at, rating_score, rating_count FROM movie_catalog)
+SELECT movie_id, crawled_at, lead(crawled_at) OVER w AS valid_to, rating_score, rating_count,
+       CASE WHEN NOT isnan(rating_score) AND NOT isnan(lag(rating_score) OVER w)
+            THEN rating_score - lag(rating_score) OVER w END AS score_change,
+       rating_count - lag(rating_count) OVER w AS votes_gained
+FROM crawls WINDOW w AS (PARTITION BY movie_id ORDER BY crawled_at)
+"""
+
+MOVIE_LABELS_SQL = f"WITH {SNAPSHOT_CTE}, cells AS (" + " UNION ALL ".join(
+    f"SELECT movie_id, '{kind}' AS kind, CASE WHEN NOT {_MISSING.format(c=c)} THEN string_split({c}, ' / ') END AS parts FROM snapshot"
+    for c, kind in [("genres", "genre"), ("countries", "country"), ("directors", "director"), ("actors", "actor")]
+) + """), placed AS (
+    SELECT movie_id, kind, unnest(parts) AS label, generate_subscripts(parts, 1) AS position FROM cells
+)
+SELECT movie_id, kind, label, CAST(min(position) AS INTEGER) AS position
+FROM placed WHERE trim(label, ' ') <> '' GROUP BY ALL
+"""

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.missing import is_missing
-from reelstat.operators import cleaning, profiling, ranking, stats, trends
+from reelstat.operators import cleaning, profiling, ranking, snapshot, stats, trends
 from reelstat.session import cut_lineage, new_run_folder
 from reelstat.sources import exports
+from reelstat.sources.ordered_files import write_ordered_files
 from reelstat.sources.sinks import write_and_reread, write_table, write_tables
 from reelstat.sources.tables import read_table
 
@@ -153,3 +154,22 @@ def trend_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     movies = cut_lineage(exports.good_movies(parsed_exports(spark, folder)))
     cleaned = cleaning.clean_movies(movies, fallback=None)
     return trends.yearly_title_trend(cleaned)
+
+
+def csv_inferred_schema_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The column types that inference gives the export files, and what turns numbers into strings."""
+    return exports.inferred_types(exports.text_fields(exports.export_records(export_lines(spark, folder))))
+
+
+def write_daily_exports(movies: DataFrame, output: str) -> DataFrame:
+    """Write ``movies`` as daily export files below ``output/files``; return their
+    records, which are kept as a table in ``output/records``."""
+    records = write_and_reread(exports.export_records_by_day(movies), f"{output}/records")
+    write_ordered_files(records, f"{output}/files", order="record_no", line="record")
+    return records
+
+
+def movie_csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the current movies as daily CSV export files that the ingest jobs can read."""
+    movies = snapshot.latest_versions(read_table(spark, folder, "movie_catalog"), "movie_id", "crawled_at")
+    return write_daily_exports(movies, new_run_folder(spark, "movie-csv-export"))

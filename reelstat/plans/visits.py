@@ -67,3 +67,13 @@ def approx_distinct_sessions_per_day(spark: SparkSession, folder: str) -> DataFr
 def request_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate latency percentiles per endpoint, method and day."""
     return requests.latency_percentiles(request_log(spark, folder))
+
+
+def visitor_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visitor's visits, which end with a pause of over 30 minutes."""
+    return requests.visitor_visits(request_log(spark, folder))
+
+
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each week's new visitors come back in later weeks."""
+    return requests.visitor_retention(request_log(spark, folder))

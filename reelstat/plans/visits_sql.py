@@ -91,3 +91,30 @@ SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS rn FROM visit_requests
 ) WHERE rn = 1
 """
+
+VISITOR_VISITS_SQL = f"""
+WITH sent AS (
+    SELECT DISTINCT request_id, session_id, ts, coalesce({_INCREMENT}, FALSE) AS increment
+    FROM visit_requests WHERE session_id IS NOT NULL
+),
+marked AS (
+    SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTE, TRUE) AS starts
+    FROM sent WINDOW w AS (PARTITION BY session_id ORDER BY ts, request_id)
+),
+numbered AS (
+    SELECT *, sum(starts::INT) OVER (PARTITION BY session_id ORDER BY ts, request_id) AS visit FROM marked
+)
+SELECT session_id, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS requests,
+       count(*) FILTER (increment) AS increments
+FROM numbered GROUP BY session_id, visit
+"""
+
+VISITOR_RETENTION_SQL = """
+WITH seen AS (SELECT DISTINCT session_id, date_trunc('week', ts)::DATE AS week FROM visit_requests WHERE session_id IS NOT NULL),
+firsts AS (SELECT *, min(week) OVER (PARTITION BY session_id) AS first_week FROM seen),
+counts AS (
+    SELECT first_week, CAST((week - first_week) // 7 AS INTEGER) AS weeks_later, count(*) AS visitors FROM firsts GROUP BY 1, 2
+)
+SELECT c.*, c.visitors / z.visitors AS share
+FROM counts c JOIN counts z ON c.first_week = z.first_week AND z.weeks_later = 0
+"""

@@ -42,3 +42,8 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent words with their counts."""
     return words.approx_top_words(words.tokens(text_lines(spark, folder), "line"))
+
+
+def characteristic_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that set each text file apart from the others."""
+    return words.characteristic_words(words.tokens(text_lines(spark, folder), "line", keep=["file_name"]), "file_name")

@@ -38,3 +38,18 @@ TOP_TEN_WORDS_SQL = f"""
 SELECT word, count(*) AS count FROM (SELECT unnest(toks) AS word FROM ({_LINE_TOKENS}))
 GROUP BY word ORDER BY count DESC, word ASC LIMIT 10
 """
+
+CHARACTERISTIC_WORDS_SQL = f"""
+WITH c AS (
+    SELECT file_name, word, count(*) AS count
+    FROM (SELECT file_name, unnest(toks) AS word FROM ({_LINE_TOKENS})) GROUP BY file_name, word
+),
+scored AS (
+    SELECT *, count(*) OVER (PARTITION BY word) AS files,
+           round(count * ln((SELECT count(DISTINCT file_name) FROM c) / count(*) OVER (PARTITION BY word)), 6) AS score
+    FROM c
+)
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word ASC) AS INTEGER) AS rank,
+       word, count, files, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
