@@ -77,4 +77,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """The documents that hold no benchmark window, columns unchanged."""
     bad = materialise(find_contamination(docs, benchmark, width).where("contaminated").select("_row"), "contaminated")
-    return docs.withColumn("_row", row_key()).join(bad, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.join(bad, row_key() == bad["_row"], "left_anti")

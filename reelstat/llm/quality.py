@@ -76,4 +76,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, stre
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier keeps, columns unchanged."""
     bad = materialise(score_quality(docs, labels).where("not kept").select("_row"), "rejected")
-    return docs.withColumn("_row", row_key()).join(bad, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.join(bad, row_key() == bad["_row"], "left_anti")
