@@ -8,6 +8,7 @@ how often each remaining document is taken.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstat.llm.common import materialise
 from reelstat.llm.decontamination import drop_contaminated
@@ -23,11 +24,13 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    cleaned = drop_common_lines(docs)
+    """Columns other than the text travel in one struct, where no name of theirs can clash."""
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    cleaned = drop_common_lines(docs.select("doc_id", "text", rest.alias("rest")))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        cleaned = cleaned.selectExpr("* except (n_chars)", f"cast(length(text) as {kind.simpleString()}) as n_chars")
-    return cleaned.select(*docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cleaned.select(*[new.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns])
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
