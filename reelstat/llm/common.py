@@ -30,3 +30,11 @@ def row_key() -> Column:
 def materialise(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the shared folder and read it back, which cuts its lineage."""
     return write_and_reread(df, new_run_folder(df.sparkSession, label))
+
+
+def draw_rows(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """At most ``n`` rows, those with the least hashes of ``key``. Others are dropped
+    where they are read, so that the order needs only about ``n`` rows."""
+    place = F.shiftrightunsigned(F.xxhash64(key), 11) / F.lit(2.0**53)
+    share = 1.2 * n / max(rows.count(), 1)
+    return rows.where(place < share).orderBy(place).limit(n)

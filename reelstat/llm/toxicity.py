@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.llm.common import lower_ascii, materialise, text_of
+from reelstat.llm.common import draw_rows, materialise, text_of
 
 WORD = re.compile(r"[^\W_]+")
 LENGTH = 128  # words of one sequence; a text is cut into as many as it needs
@@ -27,7 +27,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def lexicon(labelled: DataFrame, size: int = 5000) -> pd.DataFrame:
     """The ``size`` words that tell toxic from other documents best: word, odds."""
-    words = F.array_distinct(F.split(lower_ascii(text_of()), r"[^\p{L}\p{N}]+"))
+    words = F.array_distinct(F.split(F.lower(text_of()), r"[^\p{L}\p{N}]+"))
     n_toxic, n = labelled.agg(F.sum("toxic"), F.count(F.lit(1))).first()
     n_toxic, n = n_toxic or 0, n or 0
     seen = labelled.select("toxic", F.explode(words).alias("word")).where("word <> ''")
@@ -87,19 +87,25 @@ def train_tagger(words: np.ndarray, tags: np.ndarray, weight: np.ndarray, size:
     return emit, move
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, sequences: int = 4000, threshold: float = 0.7) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, labelled: int = 20_000, sample: int = 4000, sequences: int = 4000, threshold: float = 0.7
+) -> DataFrame:
     """doc_id, held_out, score, predicted and spans (offsets of toxic words) of every row.
 
     Learns only from labelled rows that aren't held out: word statistics from
-    all, the calibration from the whole texts of at most ``sample`` documents,
-    half of them toxic, and the tagger from sequences anywhere in them: at most
+    the whole texts of at most ``labelled`` documents, half of them toxic, the
+    calibration from at most ``sample`` of these, half of them toxic too, and
+    the tagger from sequences anywhere in them: at most
     ``sequences`` with toxic words and as many others, each kind weighted to
     stand for all of its sequences in the sample.
     A text without words, or any text if no toxic label is known, scores by
     the calibration's constant alone.
     """
     known = labels.where(~held_out()).where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
-    known = materialise(docs.select("doc_id", "text").join(known, "doc_id"), "toxicity-labels")
+    chosen = [draw_rows(known.where(F.col("toxic") == toxic), "doc_id", labelled // 2) for toxic in (0, 1)]
+    # At most ``labelled`` ids are sent to the texts, which stay where they are.
+    known = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id")
+    known = materialise(known, "toxicity-labels")
     table = lexicon(known)
     ids = {w: i + 1 for i, w in enumerate(table["word"])}
     marked = np.array([False, *((table["odds"] > 3) & (table["t"] >= 5))], bool)
