@@ -49,7 +49,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     least = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(shingles), 2048):
         np.minimum(least, _mix(shingles[i : i + 2048, None] * _FACTORS).min(axis=0), out=least)
-    return (least >> np.uint64(32)).astype(np.int64)
+    return (least >> np.uint64(33)).astype(np.int32)
 
 
 def _word_hashes(docs: DataFrame) -> DataFrame:
@@ -64,18 +64,19 @@ def _divided(postings: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFra
     placed = postings.join(groups, F.col("id") == F.col("node"), "left")
     placed = placed.select(*postings.columns, F.coalesce("component", "id").alias("group"))
     placed = materialise(placed, "grouped-postings")
-    parts = placed.groupBy("at", "value", "group").agg(
-        F.count(F.lit(1)).alias("n_sets"), F.min(F.struct(F.xxhash64("id", "at").alias("draw"), "id")).alias("drawn")
+    coordinate = F.shiftright("posting", 32)
+    parts = placed.groupBy("posting", "group").agg(
+        F.count(F.lit(1)).alias("n_sets"), F.min(F.struct(F.xxhash64("id", coordinate).alias("draw"), "id")).alias("drawn")
     )
     largest = F.max(F.struct("n_sets", "group", F.col("drawn.id").alias("probe")))
-    lists = parts.groupBy("at", "value").agg(largest.alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    lists = lists.select("at", "value", F.col("largest.group").alias("main"), F.col("largest.probe").alias("probe"))
-    members = placed.join(materialise(lists, "divided-lists"), ["at", "value"])
+    lists = parts.groupBy("posting").agg(largest.alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    lists = lists.select("posting", F.col("largest.group").alias("main"), F.col("largest.probe").alias("probe"))
+    members = placed.join(materialise(lists, "divided-lists"), "posting")
     return members, members.where("group <> main")
 
 
 def _rarest_shingles(docs: DataFrame, percent: int, width: int) -> DataFrame:
-    """at, value, id, n, near: each set's rarest shingles, of which linked sets share one.
+    """posting, id, n, near: each set's rarest shingles, of which linked sets share one.
 
     A set linked with a smaller or equal one shares a shingle that is among
     its own rarest and ``near`` the front of the smaller set's.
@@ -92,16 +93,16 @@ def _rarest_shingles(docs: DataFrame, percent: int, width: int) -> DataFrame:
     n = F.size("all")
     front = ranked.select("id", n.alias("n"), F.posexplode(F.slice("all", F.lit(1), (n + 1 - F.ceil(n * percent / 100)).cast("int"))))
     near = F.col("pos") < F.col("n") + 1 - F.ceil(F.col("n") * 2 * percent / (100 + percent))
-    return front.where("col.n_sets > 1").select(F.lit(0).alias("at"), "col.value", "id", "n", near.alias("near"))
+    return front.where("col.n_sets > 1").select(F.col("col.value").alias("posting"), "id", "n", near.alias("near"))
 
 
 def _pairs_across_groups(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Sets (a, b) of one list that aren't in one group and may be linked by their sizes."""
     members, strays = _divided(postings, groups)
-    other = members.select("at", "value", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "near", "group")])
+    other = members.select("posting", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "near", "group")])
     fit = (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent) & F.when(F.col("n") <= F.col("other_n"), F.col("near")).otherwise(F.col("other_near"))
     once = (F.col("other_group") == F.col("main")) | (F.col("id") < F.col("other_id"))
-    met = strays.join(other, ["at", "value"]).where((F.col("group") != F.col("other_group")) & once & fit)
+    met = strays.join(other, "posting").where((F.col("group") != F.col("other_group")) & once & fit)
     return met.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
@@ -123,20 +124,22 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
                 rows.append((doc, len(s), key, signature(s) if len(s) else None))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "key", "sig"])
 
-    signed = materialise(_word_hashes(docs).mapInPandas(sign, "doc_id bigint, n bigint, key array<bigint>, sig array<bigint>"), "signatures")
+    signed = materialise(_word_hashes(docs).mapInPandas(sign, "doc_id bigint, n bigint, key array<bigint>, sig array<int>"), "signatures")
     classes = signed.where("n > 0").groupBy("n", "key").agg(F.min("doc_id").alias("id"))
     classes = materialise(classes, "shingle-classes")
     sets = signed.join(classes.select(F.col("id").alias("doc_id"), "n", "key"), ["doc_id", "n", "key"]).dropDuplicates(["doc_id"])
     sets = materialise(sets.select(F.col("doc_id").alias("id"), "n", "sig"), "signed-classes")
 
-    posted = sets.select("id", "n", F.posexplode("sig").alias("at", "value"))
-    lists = posted.groupBy("at", "value").agg(F.count(F.lit(1)).alias("long"), F.min("id").alias("first")).where("long > 1")
-    shared = posted.join(materialise(lists, "postings"), ["at", "value"])
-    ranked = shared.groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("long", "at", "value", "first"))).alias("all"))
+    # A posting is one number: the coordinate, then 31 bits of value.
+    posted = sets.select("id", F.posexplode("sig").alias("at", "value"))
+    posted = posted.select("id", (F.shiftleft(F.col("at").cast("bigint"), 32) + F.col("value")).alias("posting"))
+    lists = posted.groupBy("posting").agg(F.count(F.lit(1)).alias("long"), F.min("id").alias("first")).where("long > 1")
+    shared = posted.join(materialise(lists, "postings"), "posting")
+    ranked = shared.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("long", "posting", "first"))).alias("all"))
     rare = ranked.where(F.size("all") >= MATCHES).select(
-        "id", "n", F.explode(F.slice("all", F.lit(1), F.size("all") - MATCHES + 1)).alias("p")
+        "id", F.explode(F.slice("all", F.lit(1), F.size("all") - MATCHES + 1)).alias("p")
     )
-    rare = materialise(rare.select("id", "n", "p.*"), "rare-postings")
+    rare = materialise(rare.select("id", "p.posting", "p.first"), "rare-postings")
 
     side = lambda c: sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sig").alias(f"sig_{c}"))
     agree = F.size(F.filter(F.zip_with("sig_a", "sig_b", lambda x, y: x == y), lambda same: same))
@@ -170,7 +173,7 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
 
     first = materialise(rare.where("id <> first").select(*ordered(F.col("first"), F.col("id"))).distinct(), "candidates")
     groups = connected_components(confirmed(first))
-    postings = rare.select("at", "value", "id")
+    postings = rare.select("posting", "id")
     _, strays = _divided(postings, groups)
     probed = strays.select(*ordered(F.col("id"), F.col("probe"))).distinct().join(first, ["a", "b"], "left_anti")
     groups = regrouped(groups, materialise(probed, "candidates"))
