@@ -23,8 +23,9 @@ def lower_ascii(text: Column) -> Column:
 
 
 def row_key() -> Column:
-    """Identifies a row by id and text, so rows that repeat an id stay apart."""
-    return F.unhex(F.md5(F.concat_ws("|", F.col("doc_id").cast("string"), F.col("text"))))
+    """Identifies a row by id and text, so rows that repeat an id stay apart. NULL differs from any text."""
+    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    return F.unhex(F.md5(F.concat_ws("|", doc_id, F.isnull("text").cast("string"), F.col("text"))))
 
 
 def materialise(df: DataFrame, label: str) -> DataFrame:
@@ -32,7 +33,7 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     return write_and_reread(df, new_run_folder(df.sparkSession, label))
 
 
-def draw_rows(rows: DataFrame, key: str, n: int) -> DataFrame:
+def draw_rows(rows: DataFrame, key: str | Column, n: int) -> DataFrame:
     """At most ``n`` rows, those with the least hashes of ``key``. Others are dropped
     where they are read, so that the order needs only about ``n`` rows."""
     place = F.shiftrightunsigned(F.xxhash64(key), 11) / F.lit(2.0**53)
