@@ -18,9 +18,12 @@ BATCHES = 4
 
 
 def _line_digests(lines: Column) -> Column:
-    """Digest of each trimmed, lower-cased line; NULL for a blank line."""
+    """Hex digest of each trimmed, lower-cased line; NULL for a blank line.
+
+    Text rather than bytes, since ``array_distinct`` compares all pairs of bytes.
+    """
     keys = F.transform(lines, lambda line: F.btrim(lower_ascii(line), F.lit(BLANKS)))
-    return F.transform(keys, lambda key: F.when(key != "", F.unhex(F.md5(key))))
+    return F.transform(keys, lambda key: F.when(key != "", F.md5(key)))
 
 
 class LineRuns:
@@ -62,30 +65,27 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """
     lines = F.split(text_of(), "\n")
     digests = _line_digests(lines)
-    per_doc = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(BATCHES)).alias("batch"),
-        F.explode(F.array_distinct(digests)).alias("digest"),
-    ).where("digest is not null")
+    # Keys first, lines after: what stands beside an explode is computed for every line.
+    per_doc = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(BATCHES)).alias("batch"), F.array_distinct(digests).alias("digests"))
+    per_doc = per_doc.select("batch", F.explode("digests").alias("digest")).where("digest is not null").withColumn("digest", F.unhex("digest"))
     counts = materialise(per_doc.groupBy("batch", "digest").agg(F.count(F.lit(1)).alias("n_docs")), "line-counts")
     runs = LineRuns(docs.sparkSession, min_docs)
     for batch in range(BATCHES):
         runs.add(counts.where(F.col("batch") == batch).drop("batch"))
     common = materialise(runs.common(), "common-lines")
 
-    places = docs.select(row_key().alias("_row"), F.posexplode(digests).alias("_at", "digest")).where("digest is not null")
+    places = docs.select(row_key().alias("_row"), digests.alias("digests")).select("_row", F.posexplode("digests").alias("_at", "digest"))
+    places = places.where("digest is not null").withColumn("digest", F.unhex("digest"))
     drops = places.join(common, "digest").groupBy("_row").agg(F.sort_array(F.collect_set("_at")).alias("_drops"))
     marked = docs.withColumn("_row", row_key()).join(materialise(drops, "line-drops"), "_row", "left")
     marked = marked.withColumn("_lines", lines).withColumn("_drops", F.coalesce("_drops", F.array().cast("array<int>")))
-    marked = marked.withColumn("_cuts", F.concat(F.array(F.lit(-1)), "_drops", F.array(F.size("_lines"))))
-    # What lies between two neighbouring cuts stays.
-    kept = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.size("_cuts") - 1),
-            lambda i: F.slice(
-                F.col("_lines"), F.get("_cuts", i - 1) + 2, F.get("_cuts", i) - F.get("_cuts", i - 1) - 1
-            ),
-        )
-    )
+    # One byte for each line up to the last dropped one, "1" where it goes: bytes are looked up in constant time.
+    gap = lambda at, i: at - F.coalesce(F.get("_drops", i - 1), F.lit(-1)) - 1
+    marks = F.array_join(F.transform("_drops", lambda at, i: F.concat(F.repeat(F.lit("0"), gap(at, i)), F.lit("1"))), "")
+    text = F.struct(F.col("_lines").alias("lines"), marks.cast("binary").alias("marks"))
+    stays = lambda marks: lambda _, i: F.substring(marks, i + 1, F.lit(1)) != F.lit("1").cast("binary")
+    # The one-element array binds lines and marks to names, so that a text is split once and not for every line.
+    kept = F.flatten(F.transform(F.array(text), lambda t: F.filter(t["lines"], stays(t["marks"]))))
     return marked.select(
         *[F.array_join(kept, "\n").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
         F.size("_lines").cast("bigint").alias("n_lines"),
