@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.llm.common import materialise, row_key, text_of
+from reelstat.llm.common import draw_rows, materialise, row_key, text_of
 
 FEATURES = ["mark_share", "upper_share", "bar_share", "variety", "log_words"]
 
@@ -47,7 +47,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, stre
     rows = docs.select(row_key().alias("_row"), "doc_id", "source", "lang", *_measured())
     rows = materialise(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows), "quality-features")
     known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("double").alias("label")).dropDuplicates(["doc_id"])
-    drawn = rows.join(known, "doc_id").orderBy(F.xxhash64("doc_id")).limit(sample)
+    drawn = draw_rows(rows.join(known, "doc_id"), "doc_id", sample)
     drawn = materialise(drawn.select("features", "label"), "quality-sample")
     if drawn.select("label").distinct().count() < 2:
         one = F.lit(1.0)
