@@ -30,8 +30,9 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     units = F.split(text_of(), UNIT_END)
     digest = F.transform(units, lambda u: F.xxhash64(lower_ascii(F.btrim(u, F.lit(BLANKS)))))
     blank = F.xxhash64(F.lit(""))
-    spread = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.posexplode(digest).alias("at", "digest"))
-    spread = spread.where(F.col("digest") != blank)
+    # Keys first, units after: what stands beside an explode is computed for every unit.
+    spread = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), digest.alias("digests"))
+    spread = spread.select("doc_id", "row", F.posexplode("digests").alias("at", "digest")).where(F.col("digest") != blank)
     place = F.struct("doc_id", "row", "at")
     first = spread.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     first = materialise(first.select("digest", "first"), "repeated-units")
