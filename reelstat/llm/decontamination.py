@@ -51,11 +51,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
     ).select("_row", "doc_id", "words", "length", F.explode(F.sequence(F.lit(-1), F.greatest(F.size("words") - F.col("length"), F.lit(-1)))).alias("at"))
     # Start -1 matches nothing and carries the document's word count.
     window = F.when(F.col("at") >= 0, F.slice("words", F.greatest(F.col("at"), F.lit(0)) + 1, F.col("length")))
-    probe = starts.withColumn("probe", F.when(F.col("at") >= 0, F.xxhash64(window)))
-    joined = probe.join(windows, (F.col("probe") == F.col("hash")) & (window == F.col("window")), "left")
-    found = joined.where("at = -1 or hash is not null").select(
-        "_row", "doc_id", F.size("words").alias("n_words"), "at", "length", "items"
-    )
+    # Each row carries its own window, not all words, so that a shuffle grows with the text's length alone.
+    probe = starts.select("_row", "doc_id", F.size("words").alias("n_words"), "at", "length", window.alias("words_here"))
+    probe = probe.withColumn("probe", F.xxhash64("words_here"))
+    joined = probe.join(windows, (F.col("probe") == F.col("hash")) & (F.col("words_here") == F.col("window")), "left")
+    found = joined.where("at = -1 or hash is not null").select("_row", "doc_id", "n_words", "at", "length", "items")
     hits = F.collect_set(F.when(F.col("at") >= 0, F.struct("at", "length")))
     per_doc = found.groupBy("_row").agg(
         F.first("doc_id").alias("doc_id"),

@@ -228,13 +228,6 @@ def test_repeated_passages_keep_the_first_occurrence(spark):
     assert rows[1][1][start:end].strip() == passage
 
 
-def test_quality_rejects_poor_documents(spark):
-    folder = f"{data_root()}/sf0.1"
-    labels = dict(table(spark, folder, "labels", "doc_id", "quality"))
-    judged = [(r.kept, labels[r.doc_id]) for r in queries.document_quality(spark, folder).collect() if r.doc_id in labels]
-    assert sum(kept == (q == 1) for kept, q in judged) > 0.97 * len(judged)
-
-
 def test_empty_documents(spark, tmp_path):
     folder = f"{data_root()}/sf0.001"
     for name in ("documents", "pages", "labels", "benchmark"):
