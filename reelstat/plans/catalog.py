@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators import cleaning, labels, profiling, ranking, snapshot, stats, trends
+from reelstat.operators import cleaning, labels, people, profiling, ranking, search, snapshot, stats, trends
+from reelstat.session import new_run_folder
 from reelstat.sources.tables import read_table
 
 CATALOG = "movie_catalog"
@@ -278,3 +279,24 @@ def movie_rating_history(spark: SparkSession, folder: str) -> DataFrame:
 def movie_labels(spark: SparkSession, folder: str) -> DataFrame:
     """One row per current movie and single genre, country, director or actor."""
     return labels.cell_labels(current_snapshot(spark, folder), "movie_id", LABEL_KINDS)
+
+
+# --- people and search -------------------------------------------------------
+
+SEARCHED = ["title", "genres", "countries", "directors", "actors", "summary"]
+PHRASES = ["Hong Kong martial arts", "turijutu, PESUBREM", "dra shi"]
+
+
+def people_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per director or actor of the current movies."""
+    needed = catalog(spark, folder).select("movie_id", "crawled_at", "year", "rating_score", "directors", "actors")
+    return people.people_profiles(snapshot.latest_versions(needed, "movie_id", "crawled_at"))
+
+
+def movie_search(spark: SparkSession, folder: str, phrases: list[str] = PHRASES, k: int = 10) -> DataFrame:
+    """Index the words of the current movies, then answer ``phrases`` from the index."""
+    needed = catalog(spark, folder).select("movie_id", "crawled_at", *SEARCHED)
+    movies = snapshot.latest_versions(needed, "movie_id", "crawled_at")
+    path = new_run_folder(spark, "movie-index")
+    search.write_index(movies, "movie_id", SEARCHED, ["title"], path)
+    return search.search_index(spark, path, "movie_id", phrases, k)

@@ -260,3 +260,47 @@ MOVIE_LABELS_SQL = f"WITH {SNAPSHOT_CTE}, cells AS (" + " UNION ALL ".join(
 SELECT movie_id, kind, label, CAST(min(position) AS INTEGER) AS position
 FROM placed WHERE trim(label, ' ') <> '' GROUP BY ALL
 """
+
+PEOPLE_PROFILES_SQL = f"""
+WITH credits AS (SELECT * FROM ({MOVIE_LABELS_SQL}) WHERE kind IN ('director', 'actor')),
+{SNAPSHOT_CTE},
+roles AS (SELECT label AS person, movie_id, bool_or(kind = 'director') AS d, bool_or(kind = 'actor') AS a FROM credits GROUP BY ALL),
+shared AS (
+    SELECT x.person, y.person AS other, count(*) AS n
+    FROM roles x JOIN roles y ON x.movie_id = y.movie_id AND x.person <> y.person GROUP BY ALL
+),
+closest AS (
+    SELECT *, count(*) OVER (PARTITION BY person) AS colleagues FROM shared
+    QUALIFY row_number() OVER (PARTITION BY person ORDER BY n DESC, other) = 1
+)
+SELECT person, count(*) AS movies, count_if(d) AS directed, count_if(a) AS acted,
+       CAST(min(trunc(year)) FILTER (NOT isnan(year)) AS INTEGER) AS first_year,
+       CAST(max(trunc(year)) FILTER (NOT isnan(year)) AS INTEGER) AS last_year,
+       avg(rating_score) FILTER (NOT isnan(rating_score)) AS avg_rating,
+       coalesce(any_value(colleagues), 0) AS colleagues, any_value(other) AS closest_colleague,
+       coalesce(any_value(n), 0) AS shared_movies
+FROM roles JOIN snapshot USING (movie_id) LEFT JOIN closest USING (person) GROUP BY person
+"""
+
+MOVIE_SEARCH_SQL = f"""
+WITH {SNAPSHOT_CTE},
+phrases AS (SELECT unnest(['Hong Kong martial arts', 'turijutu, PESUBREM', 'dra shi']) AS phrase),
+asked AS (SELECT DISTINCT phrase, unnest(regexp_extract_all(lower(phrase), '[\\pL\\pM\\pN]+')) AS term FROM phrases),
+words AS (
+    SELECT movie_id, title, regexp_extract_all(
+        lower(concat_ws(' ', title, genres, countries, directors, actors, summary)), '[\\pL\\pM\\pN]+') AS terms
+    FROM snapshot
+),
+total AS (SELECT count(*) AS movies, avg(len(terms)) AS mean FROM words),
+found AS (
+    SELECT movie_id, term, any_value(size) AS size, count(*) AS f
+    FROM (SELECT movie_id, unnest(terms) AS term, len(terms) AS size FROM words) WHERE term IN (SELECT term FROM asked) GROUP BY ALL
+),
+weighed AS (SELECT term, ln(1 + (any_value(movies) - count(*) + 0.5) / (count(*) + 0.5)) AS w FROM found, total GROUP BY term),
+scored AS (
+    SELECT phrase, movie_id, round(sum(w * 2.2 * f / (f + 0.3 + 0.9 * size / mean)), 6) AS score
+    FROM asked JOIN found USING (term) JOIN weighed USING (term), total GROUP BY phrase, movie_id
+)
+SELECT phrase, CAST(row_number() OVER (PARTITION BY phrase ORDER BY score DESC, movie_id) AS INTEGER) AS rank, movie_id, title, score
+FROM scored JOIN words USING (movie_id) QUALIFY rank <= 10
+"""
