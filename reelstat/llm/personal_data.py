@@ -6,13 +6,15 @@ look-behinds, so long runs of one character stay linear.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier
+from functools import reduce
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.llm.common import draw_rows, materialise, row_key, text_of
+from reelstat.llm.common import materialise, row_key, text_of
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
@@ -32,6 +34,7 @@ CREDENTIAL = r"(?i)(?:token|secret|passw(?:or)?d|api[_-]?key)[\"']?[ \t]{0,3}[=:
 SPAN = "array<struct<start:int,end:int,value:string>>"
 FEATURES = ["n_chars", "n_digits", "n_letters", "n_marks", "digit_share", "n_groups", "inner_mark", "card_sum", "plus"]
 FEATURES += ["joined_before", "word_before", "joined_after", "word_after"]
+FOLDS = 3  # parts of the proposals, each scored by trees that learnt from the others
 CHUNK = 128  # matches whose places are added up at a time
 BLOCK = 1024  # characters of the blocks in which the characters beside a proposal are looked up
 
@@ -208,37 +211,54 @@ def _best(accepted: DataFrame) -> DataFrame:
     return kept.groupBy("_row").agg(F.sort_array(F.flatten(F.collect_list("kept"))).alias("extra"))
 
 
-def find_personal_data(docs: DataFrame, sample: int = 20_000, precision: float = 0.95) -> DataFrame:
+def _score() -> Column:
+    return F.round(vector_to_array("probability")[1], 2).alias("score")
+
+
+def _learn(each: DataFrame, precision: float) -> tuple[GBTClassificationModel, float] | None:
+    """Trees taught by all proposals, and the lowest score from which ``precision`` of them are labelled 1.
+
+    Trees see nothing but the features, so equal proposals are one row with a
+    weight. For the threshold each proposal is scored by trees that learnt
+    from the other folds. None without both labels or such a threshold.
+    """
+    fold = F.pmod(F.xxhash64("value"), F.lit(FOLDS)).alias("fold")
+    forms = each.groupBy("features", "label", fold).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    forms = materialise(forms, "proposal-forms")
+    folds = [r["fold"] for r in forms.select("fold").distinct().collect()]
+    if len(folds) < 2 or forms.select("label").distinct().count() < 2:
+        return None
+    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=5, weightCol="weight")
+    tested = [trees.fit(forms.where(F.col("fold") != i)).transform(forms.where(F.col("fold") == i)).select(_score(), "label", "weight") for i in sorted(folds)]
+    scores = reduce(DataFrame.unionAll, tested).groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n"))
+    threshold, right, seen = None, 0.0, 0.0
+    for row in sorted(scores.collect(), key=lambda r: -r["score"]):  # at most 101 scores
+        right, seen = right + row["right"], seen + row["n"]
+        if right >= precision * seen:
+            threshold = row["score"]
+    return None if threshold is None else (trees.fit(forms), threshold)
+
+
+def find_personal_data(docs: DataFrame, precision: float = 0.95) -> DataFrame:
     """doc_id, the four rule arrays and ``extra``: further spans, kind "secret".
 
     Proposals are unbroken runs and stretches of spaced digit groups, which
-    may overlap. The trees learn from at most ``sample`` of them: those that
+    may overlap. The trees learn from all of them: those that
     hold a whole rule span, and nothing else if spaced, or meet a value
     assigned to a credential's name, against the others. Of accepted proposals
     that overlap, the best one is added.
     They see the proposal's form and whether text adjoins it, but no names, so
-    they also find such values without a name. The threshold is the lowest at which ``precision`` of a
-    held-out fifth are of the first kind; without such a threshold, or without
+    they also find such values without a name. The threshold is the lowest at which ``precision`` of
+    all proposals are of the first kind; without such a threshold, or without
     both classes, nothing is added. NULL text is empty.
     """
     spans = materialise(rule_spans(docs), "rule-spans")
     each = materialise(_features(_judged(spans)), "candidates")
-    drawn = materialise(draw_rows(each, F.struct("_row", "start"), sample), "candidate-sample")
-    held = F.pmod(F.xxhash64("value"), F.lit(5)) == 0
-    extra = None
-    if drawn.where(~held).select("label").distinct().count() == 2:
-        model = GBTClassifier(maxIter=8, maxDepth=3, seed=5).fit(drawn.where(~held))
-        score = F.round(vector_to_array("probability")[1], 2)
-        tested = model.transform(drawn.where(held)).groupBy(score.alias("score")).agg(F.avg("label").alias("share"), F.count("*").alias("n"))
-        threshold, right, seen = None, 0.0, 0
-        for row in sorted(tested.collect(), key=lambda r: -r["score"]):  # at most 101 scores
-            right, seen = right + row["share"] * row["n"], seen + row["n"]
-            if right >= precision * seen:
-                threshold = row["score"]
-        if threshold is not None:
-            extra = _best(model.transform(each.where("not ruled")).withColumn("score", score).where(F.col("score") >= threshold))
-    if extra is None:
+    learnt = _learn(each, precision)
+    if learnt is None:
         return spans.withColumn("extra", F.array().cast(SPAN)).drop("_row", "named", "proposed")
+    model, threshold = learnt
+    extra = _best(model.transform(each.where("not ruled")).withColumn("score", _score()).where(F.col("score") >= threshold))
     joined = spans.join(materialise(extra, "accepted-candidates"), "_row", "left").drop("_row", "named", "proposed")
     return joined.withColumn("extra", F.coalesce("extra", F.array().cast(SPAN)))
 

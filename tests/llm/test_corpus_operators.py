@@ -250,6 +250,15 @@ def test_learnt_spans_add_secrets_and_leave_prose_alone(spark):
     assert found[501].extra == [] and found[502].extra == []
 
 
+def test_rare_secrets_are_learnt_among_very_many_other_words(spark):
+    # Made-up keys and words; six named keys stand among 120,000 long words.
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    words = [" ".join("extraordinarilylong"[: 14 + (i + j) % 6] for j in range(400)) for i in range(300)]
+    rows = [(i, f"{text} token = {key(i)} here." if i % 50 == 0 else text) for i, text in enumerate(words)]
+    found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert {i: [s.value for s in r.extra] for i, r in found.items() if r.extra} == {i: [key(i)] for i in range(0, 300, 50)}
+
+
 def test_a_phone_number_before_other_digits_is_found_whole(spark):
     # Made-up numbers and addresses; none belongs to anyone.
     rows = [(i, f"Call +1 ({200 + i}) 555-{1000 + 7 * i} today, room {i} 12 of {1900 + i % 90}.") for i in range(300)]
