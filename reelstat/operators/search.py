@@ -12,26 +12,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstat.session import new_run_folder
+from reelstat.sources.sinks import write_and_reread
+
 TERM = r"[\p{L}\p{M}\p{N}]+"
+FILE_POSTINGS = 2_000_000
 
 
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TERM), F.lit(0))
 
 
+def _counted(words: Column) -> Column:
+    """The distinct words, each as ``term`` with its ``occurrences``: the runs of the sorted words."""
+
+    def runs(words: Column) -> Column:
+        ends = F.transform(words, lambda w, i: F.when(~w.eqNullSafe(F.get(words, i + 1)), i + 1))
+
+        def count(ends: Column) -> Column:
+            n = lambda end, i: (end - F.coalesce(F.get(ends, i - 1), F.lit(0))).cast("bigint")
+            return F.transform(ends, lambda end, i: F.struct(F.get(words, end - 1).alias("term"), n(end, i).alias("occurrences")))
+
+        return F.flatten(F.transform(F.array(F.filter(ends, F.isnotnull)), count))
+
+    # One-element arrays bind a value to a name, so that it is computed once.
+    return F.flatten(F.transform(F.array(F.sort_array(words)), runs))
+
+
 def write_index(df: DataFrame, key: str, texts: Sequence[str], show: Sequence[str], path: str) -> None:
     """Index the words of the ``texts`` columns of ``df``, whose ``key`` is unique.
 
     Words are runs of letters, marks and numbers, whatever their case. Postings
     are ordered by term, so that a search skips the files and row groups of others;
-    a very frequent term is spread over several files.
+    a very frequent term is spread over several files. Words are counted within
+    their row and files hold about ``FILE_POSTINGS`` each, so that a task's
+    memory doesn't grow with the table.
     """
-    words = df.select(key, _terms(F.concat_ws(" ", *texts)).alias("_words"))
-    postings = words.select(key, F.size("_words").alias("terms"), F.explode("_words").alias("_word"))
-    postings = postings.groupBy(F.lower("_word").alias("term"), key, "terms").agg(F.count(F.lit(1)).alias("occurrences"))
-    postings.repartitionByRange("term", key).sortWithinPartitions("term", key).write.parquet(f"{path}/postings")
-    df.select(key, *show).write.parquet(f"{path}/rows")
-    words.agg(F.count(F.lit(1)).alias("rows"), F.avg(F.size("_words")).alias("mean_terms")).write.parquet(f"{path}/totals")
+    words = df.select(key, *show, F.transform(_terms(F.concat_ws(" ", *texts)), F.lower).alias("_words"))
+    counted = words.select(key, *show, F.size("_words").alias("_terms"), _counted(F.col("_words")).alias("_counted"))
+    counted = write_and_reread(counted, new_run_folder(df.sparkSession, "counted-words"))
+    counted.select(key, *show).write.parquet(f"{path}/rows")
+    counted.agg(F.count(F.lit(1)).alias("rows"), F.avg("_terms").alias("mean_terms")).write.parquet(f"{path}/totals")
+    files = 1 + (counted.agg(F.sum(F.size("_counted"))).first()[0] or 0) // FILE_POSTINGS
+    postings = counted.select(key, F.col("_terms").alias("terms"), F.inline("_counted")).select("term", key, "terms", "occurrences")
+    postings.repartitionByRange(files, "term", key).sortWithinPartitions("term", key).write.parquet(f"{path}/postings")
 
 
 def search_index(spark: SparkSession, path: str, key: str, phrases: Sequence[str], k: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from reelstat.operators import search
 from reelstat.operators.people import people_profiles
 from reelstat.operators.search import search_index, write_index
 from reelstat.plans import catalog, catalog_sql
@@ -57,3 +58,14 @@ def test_search_ignores_case_order_and_punctuation(spark):
     assert [a[0] for a in answers("red river", 1)] == [1]
     assert [a[0] for a in answers("ÉLAN")] == [4]
     assert answers("nothing") == [] and answers("?!") == []
+
+
+def test_files_of_an_index_stay_small_however_many_postings(spark, monkeypatch):
+    monkeypatch.setattr(search, "FILE_POSTINGS", 100)
+    rows = [(i, "red Red " + " ".join(f"w{i % 7}x{j}" for j in range(9))) for i in range(200)]
+    path = new_run_folder(spark, "test-index")
+    write_index(spark.createDataFrame(rows, "id int, title string"), "id", ["title"], ["title"], path)
+    postings = spark.read.parquet(f"{path}/postings")
+    assert postings.where("term = 'red' and occurrences = 2 and terms = 11").count() == 200 and postings.count() == 2000
+    sizes = [r["count"] for r in postings.groupBy("_metadata.file_path").count().collect()]
+    assert len(sizes) >= 10 and max(sizes) <= 300
