@@ -10,9 +10,10 @@ import pandas as pd
 import pytest
 
 from reelstat.plans import catalog_sql, shared_sql, streams, visits, visits_sql, words, words_sql
+from reelstat.sources.exports import EXPORT_COLUMNS, PARSED_SCHEMA
 from reelstat.sources.tables import MOVIE_CATALOG_SCHEMA, VISIT_REQUESTS_SCHEMA
 from reelstat.streaming import counters, ingest
-from reelstat.streaming.published import counter_value, latest_published
+from reelstat.streaming.published import counter_value, latest_published, read_published
 from reelstat.streaming.sources import stream_parquet
 from tests.conftest import assert_same_rows
 
@@ -129,3 +130,19 @@ def test_streams_read_tables_of_part_files(spark, sf0001, tmp_path):
     assert total > 0 and streams.visit_counter_stream(spark, folder).first()[0] == total
     counts = {tuple(r) for r in words.word_counts(spark, sf0001).collect()}
     assert counts == {tuple(r) for r in streams.word_counts_stream(spark, folder).collect()}
+
+
+def test_small_export_files_share_a_batch_and_are_read_once(spark, scratch):
+    landing, run = _landing(scratch), f"{scratch}/run-{uuid.uuid4().hex}"
+
+    def land(numbers):
+        for i in numbers:
+            with open(f"{landing}/movies_{i}.csv", "w") as file:
+                file.write(",".join(EXPORT_COLUMNS) + f"\n{i},Film {i},1999,7.5,10,Drama,Peru,Ann\n")
+        ingest.stream_export_files(spark, landing, f"{run}/output", f"{run}/checkpoint").awaitTermination()
+        rows = ingest.read_ingested_movies(spark, f"{run}/output").select("movie_id", "file_name").collect()
+        assert sorted(map(tuple, rows)) == [(i, f"movies_{i}.csv") for i in range(numbers[-1] + 1)]
+        return read_published(spark, f"{run}/output", PARSED_SCHEMA).select("batch_id").distinct().count()
+
+    assert land(range(4)) == 1
+    assert land(range(4, 7)) == 2
