@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.llm.common import lower_ascii, materialise, row_key, text_of
+from reelstat.llm.common import lower_ascii, materialise, row_key, rows_not_among, text_of
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BROADCAST_BYTES = 256 << 20
@@ -77,4 +77,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """The documents that hold no benchmark window, columns unchanged."""
     bad = materialise(find_contamination(docs, benchmark, width).where("contaminated").select("_row"), "contaminated")
-    return docs.join(bad, row_key() == bad["_row"], "left_anti")
+    return rows_not_among(docs, row_key(), bad)

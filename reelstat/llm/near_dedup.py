@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.llm.common import lower_ascii, materialise, text_of
+from reelstat.llm.common import lower_ascii, materialise, rows_among, rows_not_among, text_of
 from reelstat.llm.components import connected_components
 
 COORDINATES, MATCHES = 64, 30  # at similarity 0.75, 48 agree on average; under 30 in about four pairs of ten million
@@ -158,8 +158,8 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
         likely = pairs.join(side("a"), "a").join(side("b"), "b")
         likely = likely.where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (agree >= MATCHES))
         likely = materialise(likely.select("a", "b"), "likely-pairs")
-        wanted = likely.select(F.col("a").alias("doc_id")).unionAll(likely.select("b")).distinct()
-        words = _word_hashes(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"])
+        wanted = materialise(likely.select("a").unionAll(likely.select("b")).distinct(), "paired-ids")
+        words = _word_hashes(rows_among(docs, F.col("doc_id"), wanted)).dropDuplicates(["doc_id"])
         words = materialise(words, "paired-words")
         text = lambda c: words.select(F.col("doc_id").alias(c), F.col("words").alias(f"words_{c}"))
         return likely.join(text("a"), "a").join(text("b"), "b").mapInPandas(compare, "a bigint, b bigint")
@@ -178,8 +178,8 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
     probed = strays.select(*ordered(F.col("id"), F.col("probe"))).distinct().join(first, ["a", "b"], "left_anti")
     groups = regrouped(groups, materialise(probed, "candidates"))
     members, _ = _divided(postings, groups)
-    open_sets = materialise(members.select(F.col("id").alias("doc_id")).distinct(), "divided-sets")
-    rarest = _rarest_shingles(docs.join(open_sets, "doc_id", "left_semi"), percent, width)
+    open_sets = materialise(members.select("id").distinct(), "divided-sets")
+    rarest = _rarest_shingles(rows_among(docs, F.col("doc_id"), open_sets), percent, width)
     groups = regrouped(groups, materialise(_pairs_across_groups(rarest, groups, percent), "candidates"))
     rows = signed.select("doc_id", "n", "key").join(classes, ["n", "key"], "left").join(groups, F.col("id") == F.col("node"), "left")
     component = F.coalesce("component", "id", "doc_id")
@@ -189,4 +189,4 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, columns unchanged."""
     gone = materialise(link_near_duplicates(docs).where("not kept").select("doc_id"), "near-duplicates")
-    return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return rows_not_among(docs, F.col("doc_id"), gone)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from reelstat.llm.common import LOWER, UPPER, draw_rows, materialise, row_key, text_of
+from reelstat.llm.common import LOWER, UPPER, draw_rows, materialise, row_key, rows_not_among, text_of
 
 FEATURES = ["sequences", "words", "variety", "log_words"]
 SEQUENCE_BITS, WORD_BITS = 14, 16  # buckets of hashed three-byte sequences and words
@@ -179,4 +179,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, stre
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier keeps, columns unchanged."""
     bad = materialise(score_quality(docs, labels).where("not kept").select("_row"), "rejected")
-    return docs.join(bad, row_key() == bad["_row"], "left_anti")
+    return rows_not_among(docs, row_key(), bad)
