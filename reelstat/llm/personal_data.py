op8_personal_spans: scan texts once where nothing matches

Symptom: Finding personal data takes about 1,000 CPU seconds per GB of text, nearly all of it in the step that matches the patterns.
Evidence: On 0.10 GB (quick run) that step takes 91 of about 100 task seconds. Every text is passed over twice per pattern, once to find matches and once to split around them, though few texts hold an address. The patterns for addresses and long runs also try a look-behind at every character.
Fix: Split a text only if it has a match, look for addresses with an @ only in texts that hold one, and let patterns test a digit, blank or letter first. The spans stay the same.
Effect: at 0.6 GB of input CPU 1370 -> 759 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 82 -> 34 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 9952 -> 4189 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 7.70 GB, longest task 212 -> 76 s, peak JVM execution memory of a task 1879 -> 1879 MB; with hot keys, at 0.6 GB of input CPU 584 -> 433 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 175 -> 175 MB.

@@ -1,7 +1,8 @@
 """Personal data: rule spans plus candidates that boosted trees accept.
 
 Everything runs as DataFrame functions. Patterns take possessive runs and
-look-behinds, so long runs of one character stay linear.
+look-behinds, so long runs of one character stay linear. A look-behind is slow
+where it is tried at every character, so patterns test a rarer character first.
 """
 
 from __future__ import annotations
@@ -19,18 +20,18 @@ from reelstat.llm.common import materialise, row_key, text_of
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# High-recall proposals: unbroken runs of eight or more characters with a digit, and any of 14 or more.
-CANDIDATE = r"(?<!\S)(?:(?=\S{0,64}[0-9])\S{8,}+|\S{14,}+)"
+# High-recall proposals: unbroken runs of eight or more characters with a digit, and any of 14 or more. Each is found with the blank before it.
+CANDIDATE = r"\s(?=\S{8})(?:\S{14,}+|(?=\S*[0-9])\S++)"
 # Digit groups of one line with blanks and marks between them. Any stretch of whole groups may be a number of its own.
 NUMBERS = r"[+(]{0,2}+[0-9][\h()./0-9-]*[0-9]"
 GROUP = r"[^0-9]*+[0-9]++"
 DIGITS = (7, 19)  # from a short phone number to the longest card number
 # A value assigned to the name of a credential. It only labels proposals to learn from.
-CREDENTIAL = r"(?i)(?:token|secret|passw(?:or)?d|api[_-]?key)[\"']?[ \t]{0,3}[=:][ \t]{0,3}\S{8,}+"
+CREDENTIAL = r"(?i)(?=[apst])(?:token|secret|passw(?:or)?d|api[_-]?key)[\"']?[ \t]{0,3}[=:][ \t]{0,3}\S{8,}+"
 SPAN = "array<struct<start:int,end:int,value:string>>"
 FEATURES = ["n_chars", "n_digits", "n_letters", "n_marks", "digit_share", "n_groups", "inner_mark", "card_sum", "plus"]
 FEATURES += ["joined_before", "word_before", "joined_after", "word_after"]
@@ -43,11 +44,13 @@ def _spans(text: Column, pattern: str) -> Column:
     """Matches with start and end in code points: text between matches, then each match.
 
     Places add up within chunks of matches, then over the chunks, since
-    an array is copied whenever it grows.
+    an array is copied whenever it grows. Texts without a match are not split.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    # The text after the last match has no match beside it.
-    pairs = F.zip_with(F.split(text, pattern, -1), found, lambda g, h: F.struct(g.alias("gap"), h.alias("hit")))
+    found = F.filter(F.array(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))), lambda hits: F.size(hits) > 0)
+
+    def paired(hits: Column) -> Column:
+        # The text after the last match has no match beside it.
+        return F.zip_with(F.split(text, pattern, -1), hits, lambda g, h: F.struct(g.alias("gap"), h.alias("hit")))
 
     def first(at: Column, kind: str) -> Column:
         return F.struct(at.alias("at"), F.array().cast(kind).alias("spans"))
@@ -67,7 +70,7 @@ def _spans(text: Column, pattern: str) -> Column:
         return F.flatten(F.aggregate(starts, first(F.lit(0), f"array<{SPAN}>"), add_chunk, lambda s: s["spans"]))
 
     # One-element arrays bind a value to a name, so that it is computed once.
-    return F.filter(F.flatten(F.transform(F.array(pairs), placed)), lambda s: s["value"].isNotNull())
+    return F.filter(F.flatten(F.transform(F.transform(found, paired), placed)), lambda s: s["value"].isNotNull())
 
 
 def _digits(value: Column) -> Column:
@@ -98,9 +101,18 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _rule(text: Column, kind: str) -> Column:
+    if kind == "email":  # most texts have no @, which is told much faster than by the pattern
+        text = F.when(text.contains("@"), text).otherwise("")
     return F.filter(_spans(text, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
 
 
+def _runs(text: Column) -> Column:
+    """The unbroken runs to propose. A blank before the text lets its first run have one too."""
+    found = _spans(F.concat(F.lit(" "), text), CANDIDATE)
+    # The added blank moves every place by one: a run starts in the text where its blank starts here.
+    return F.transform(found, lambda s: F.struct(s["start"].alias("start"), (s["end"] - 1).alias("end"), F.substring(s["value"], 2, 2**31 - 1).alias("value")))
+
+
 def _groups(text: Column) -> Column:
     """For each line's run of spaced digit groups, its groups with the marks before them."""
     runs = F.filter(_spans(text, NUMBERS), lambda r: r["value"].rlike(r"\h") & (F.length(_digits(r["value"])) >= DIGITS[0]))
@@ -140,7 +152,7 @@ def rule_spans(docs: DataFrame) -> DataFrame:
     """``_row``, doc_id, one span array per kind, credentials and the proposals for the trees."""
     text = docs.select(row_key().alias("_row"), "doc_id", text_of().alias("text"))
     found = [_rule(F.col("text"), kind).alias(kind) for kind in KINDS]
-    further = [_spans(F.col("text"), CREDENTIAL).alias("named"), _spans(F.col("text"), CANDIDATE).alias("proposed"), _groups(F.col("text")).alias("groups")]
+    further = [_spans(F.col("text"), CREDENTIAL).alias("named"), _runs(F.col("text")).alias("proposed"), _groups(F.col("text")).alias("groups")]
     blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)).alias("blocks")
     proposed = F.concat("proposed", F.flatten(F.transform("groups", _stretches)))
     return text.select("_row", "doc_id", *found, *further, blocks).select(

@@ -15,7 +15,7 @@ from reelstat.llm import queries, toxicity
 from reelstat.llm.exact_dedup import add_documents, open_index
 from reelstat.llm.near_dedup import link_near_duplicates
 from reelstat.llm.passage_dedup import drop_repeated_passages
-from reelstat.llm.personal_data import find_personal_data
+from reelstat.llm.personal_data import find_personal_data, rule_spans
 from reelstat.session import new_run_folder
 from tests.conftest import data_root
 
@@ -276,3 +276,27 @@ def test_what_adjoins_a_number_tells_where_it_ends(spark):
     found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert [s.value for s in found[500].extra] == ["+1 (826) 555-4081"]
     assert [s.value for s in found[501].extra] == ["+1 (826) 555-4081-12"]
+
+
+def test_spans_at_the_edges_of_texts_and_runs(spark):
+    # Made-up addresses and words; none belongs to anyone.
+    rows = [
+        (1, "abcdefg1 abcdefg abcdef1 abcdefghijklm\tabcdefghijklmn"), (2, "v1.2.3.4.5.6.7.8x12.3.4.5"),
+        (3, "a@b.c_d@e.f @ x"), (3, "\n é😀bcdefg9"), (4, ""), (5, None), (None, " "),
+    ]
+    spans = rule_spans(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = [tuple([(s.start, s.end, s.value) for s in r[kind]] for kind in ("email", "ip", "proposed")) for r in spans.collect()]
+    assert sorted(found) == sorted([
+        ([], [], [(0, 8, "abcdefg1"), (39, 53, "abcdefghijklmn")]),
+        ([], [(1, 8, "1.2.3.4"), (9, 16, "5.6.7.8"), (17, 25, "12.3.4.5")], [(0, 25, "v1.2.3.4.5.6.7.8x12.3.4.5")]),
+        ([(0, 5, "a@b.c"), (5, 11, "_d@e.f")], [], []),
+        ([], [], [(2, 11, "é😀bcdefg9")]),
+        *[([], [], [])] * 3,
+    ])
+
+
+def test_only_texts_with_a_match_are_split(spark):
+    spans = rule_spans(spark.createDataFrame([(1, "plain")], "doc_id bigint, text string"))
+    plan = spans._jdf.queryExecution().analyzed().toString()
+    # The function is applied to the matches found, if there are any.
+    assert set(re.findall(r"(\w+)\(zip_with\(split\(", plan)) == {"lambdafunction"}
