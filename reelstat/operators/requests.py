@@ -153,7 +153,8 @@ def visitor_visits(requests: DataFrame, gap: str = "30 minutes") -> DataFrame:
         (F.col("endpoint") == INCREMENT_ENDPOINT) & (F.col("method") == INCREMENT_METHOD) & (F.col("status") == SUCCESS_STATUS)
     )
     sent = requests.where(F.col("session_id").isNotNull()).withColumn("_increment", is_increment)
-    slots = one_row_per_request(sent, "session_id", "ts", "_increment").groupBy("session_id", F.window("ts", gap)).agg(
+    slot = F.window("ts", gap)["start"].alias("_slot")  # without its end, which would be shuffled with it
+    slots = one_row_per_request(sent, "session_id", "ts", "_increment").groupBy("session_id", slot).agg(
         F.min("ts").alias("_first"),
         F.max("ts").alias("_last"),
         F.count(F.lit(1)).alias("requests"),

@@ -63,6 +63,25 @@ def test_a_visit_ends_after_more_than_thirty_minutes(spark):
     ]
 
 
+def test_visits_of_odd_requests(spark):
+    rows = [
+        (None, "a", at("01T10:00"), True),
+        (None, "a", at("01T10:00"), True),  # equal rows are one request, also without an id
+        (1, "a", at("01T10:29"), True),
+        (1, "a", at("01T10:31"), True),  # the id again at another time, in the next half hour
+        (2, "a", None, True),  # a request without a time belongs to no visit
+        (3, "", at("01T10:00"), False),
+    ]
+    got = sorted(tuple(r) for r in visitor_visits(requests_of(spark, rows)).collect())
+    assert got == [("", at("01T10:00"), at("01T10:00"), 1, 0), ("a", at("01T10:00"), at("01T10:31"), 3, 3)]
+    assert visitor_visits(requests_of(spark, [])).count() == 0
+
+
+def test_half_hours_are_shuffled_without_their_end(spark):
+    visits = visitor_visits(requests_of(spark, [(1, "a", at("01T10:00"), True)]))
+    assert "named_struct(start" not in visits._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_retention_counts_weeks_from_monday(spark):
     rows = [
         (1, "a", at("05T23:59"), True),  # a Sunday
